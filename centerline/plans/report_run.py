@@ -18,6 +18,7 @@ Layout of a run folder:
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -34,6 +35,27 @@ from centerline.sources.uploads import rejected_uploads
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
+def run_concurrently(jobs: dict) -> dict:
+    """Run independent Spark actions from a small thread pool.
+
+    Outputs of a run do not depend on each other, so their jobs are
+    submitted together and the scheduler interleaves their tasks; the first
+    failure is raised after all have finished.
+    """
+    results, errors = {}, []
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(jobs)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        for name, fut in futures.items():
+            try:
+                results[name] = fut.result()
+            except Exception as exc:
+                errors.append((name, exc))
+    if errors:
+        name, exc = errors[0]
+        raise RuntimeError(f"output {name!r} failed: {exc}") from exc
+    return results
+
+
 @dataclass
 class RunOptions:
     cc: str = ""
@@ -71,21 +93,24 @@ def write_extracts(batch: ReportBatch, summary: DataFrame, history: DataFrame,
     numbered = numbered if numbered is not None else extract_rows(batch)
     rows = numbered.join(keyed, "Identifier")
     leads = _headed(rows.select("export", "Identifier", "position", *kept))
-    (leads.sortWithinPartitions("export", "position").write.partitionBy("export")
-          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("header", True)
-          .option("escape", '"').csv(os.path.join(run_dir, "extracts", "leads")))
     names = extracts.export_file_names(summary, opts.extension)
     sections = {
         "scorecard": extracts.center_scorecard(summary, spec.name),
         "performance": extracts.performance_series(history, summary, spec.name, opts.as_of[:10]),
         "dispositions": extracts.center_dispositions(dispositions, names),
     }
+    jobs = {"leads": lambda: (
+        leads.sortWithinPartitions("export", "position").write.partitionBy("export")
+             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("header", True)
+             .option("escape", '"').csv(os.path.join(run_dir, "extracts", "leads")))}
     for name, table in sections.items():
+        # Sections hold a few rows per center: one table each, sorted by
+        # extract key, rather than a tiny file per center.
         out = table.join(keyed, "Identifier")
         order = "position" if "position" in out.columns else "Disposition"
-        (out.sortWithinPartitions("export", order).write.partitionBy("export")
-            .option("header", True).option("escape", '"')
-            .csv(os.path.join(run_dir, "extracts", name)))
+        jobs[name] = (lambda out=out, order=order, name=name: out.orderBy("export", order)
+                      .write.parquet(os.path.join(run_dir, "extracts", name)))
+    run_concurrently(jobs)
 
 
 def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: DataFrame,
@@ -116,16 +141,17 @@ def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: Da
         "raw_import": batch.raw,
     }
     root = os.path.join(run_dir, "review")
-    counts = []
     spark = summary.sparkSession
-    for name, table in tables.items():
-        written = _parquet(table, os.path.join(root, name))
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows"))
-                             .select(F.lit(name).alias("table_name"), "rows"))
+    jobs = {name: (lambda t=table, n=name: t.write.parquet(os.path.join(root, n)))
+            for name, table in tables.items()}
     detail_path = os.path.join(root, "center_detail")
-    (detail.withColumn("identifier_key", F.sha2("Identifier", 256))
-           .sortWithinPartitions("identifier_key", "position")
-           .write.partitionBy("identifier_key").parquet(detail_path))
+    jobs["center_detail"] = lambda: (
+        detail.withColumn("identifier_key", F.sha2("Identifier", 256))
+              .sortWithinPartitions("identifier_key", "position")
+              .write.partitionBy("identifier_key").parquet(detail_path))
+    run_concurrently(jobs)
+    counts = [spark.read.parquet(os.path.join(root, name)).agg(F.count(F.lit(1)).alias("rows"))
+                   .select(F.lit(name).alias("table_name"), "rows") for name in tables]
     # center_detail holds every batch row once, so its size is the batch's.
     counts.append(batch.enriched.agg(F.count(F.lit(1)).alias("rows"))
                        .select(F.lit("center_detail").alias("table_name"), "rows"))
@@ -144,23 +170,43 @@ def run_report(spark: SparkSession, base_dir: str, report_key: str,
     batch = materialize(build_batch(spark, base_dir, report_key), os.path.join(run_dir, "batch"))
     spec = batch.spec
     files = read_table(spark, base_dir, "upload_files")
-    _parquet(rejected_uploads(files, read_table(spark, base_dir, "lead_rows"), spec),
-             os.path.join(run_dir, "rejected_files"))
-    summary = _parquet(report_summary(batch, opts.cc), os.path.join(run_dir, "summary"))
-    _csv(summ.ordered_summary(summary), os.path.join(run_dir, "center_summary.csv"))
-    dispositions = summ.disposition_summary(batch.enriched, batch.roles.get("disposition"))
-    dispositions = _parquet(dispositions, os.path.join(run_dir, "dispositions"))
-    if not dispositions.isEmpty():
-        _csv(dispositions.orderBy("Identifier", "Disposition"),
-             os.path.join(run_dir, "disposition_summary.csv"))
+    numbered_holder = {}
+    run_concurrently({
+        "rejected_files": lambda: rejected_uploads(
+            files, read_table(spark, base_dir, "lead_rows"), spec).write.parquet(
+            os.path.join(run_dir, "rejected_files")),
+        "summary": lambda: report_summary(batch, opts.cc).write.parquet(
+            os.path.join(run_dir, "summary")),
+        "dispositions": lambda: summ.disposition_summary(
+            batch.enriched, batch.roles.get("disposition")).write.parquet(
+            os.path.join(run_dir, "dispositions")),
+        "numbered": lambda: numbered_holder.setdefault("df", extract_rows(batch)),
+    })
+    summary = spark.read.parquet(os.path.join(run_dir, "summary"))
+    dispositions = spark.read.parquet(os.path.join(run_dir, "dispositions"))
+    numbered = numbered_holder["df"]
     log = typed_center_log(read_table(spark, base_dir, "center_logs"))
     history = extracts.batch_history(log, summary, spec.name)
-    numbered = extract_rows(batch)
-    write_extracts(batch, summary, history, dispositions, run_dir, opts, numbered)
-    bundle = write_review_bundle(batch, summary, dispositions, run_dir, opts, numbered)
     manifest = delivery.delivery_manifest(summary, opts.cc, opts.extension)
-    outbox = _parquet(delivery.outbox(manifest, spec.name, opts.test_mode, opts.test_email),
-                      os.path.join(run_dir, "outbox"))
+    outbox_path = os.path.join(run_dir, "outbox")
+    has_dispositions = not dispositions.isEmpty()
+    bundle_holder = {}
+    jobs = {
+        "center_summary_csv": lambda: _csv(summ.ordered_summary(summary),
+                                           os.path.join(run_dir, "center_summary.csv")),
+        "extracts": lambda: write_extracts(batch, summary, history, dispositions, run_dir, opts,
+                                           numbered),
+        "review": lambda: bundle_holder.setdefault("df", write_review_bundle(
+            batch, summary, dispositions, run_dir, opts, numbered)),
+        "outbox": lambda: delivery.outbox(manifest, spec.name, opts.test_mode,
+                                          opts.test_email).write.parquet(outbox_path),
+    }
+    if has_dispositions:
+        jobs["disposition_csv"] = lambda: _csv(dispositions.orderBy("Identifier", "Disposition"),
+                                               os.path.join(run_dir, "disposition_summary.csv"))
+    run_concurrently(jobs)
+    bundle = bundle_holder["df"]
+    outbox = spark.read.parquet(outbox_path)
     return {"summary": summary, "bundle": bundle, "outbox": outbox, "batch": batch.enriched,
             "run_dir": run_dir}
 
