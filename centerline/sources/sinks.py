@@ -28,6 +28,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def complete(spark: SparkSession, path: str) -> bool:
     """A written folder is complete when its commit marker exists."""
     return path_exists(spark, path.rstrip("/") + "/" + SUCCESS)
