@@ -163,11 +163,17 @@ def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: Da
 
 
 def run_report(spark: SparkSession, base_dir: str, report_key: str,
-               opts: RunOptions | None = None, run_dir: str | None = None) -> dict[str, DataFrame]:
-    """Produce every output of one report run; returns the main tables."""
+               opts: RunOptions | None = None, run_dir: str | None = None,
+               raw: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Produce every output of one report run; returns the main tables.
+
+    ``raw`` restricts the run to given batch rows (for example the rows of
+    newly landed files); by default the run covers every accepted file.
+    """
     opts = opts or RunOptions()
     run_dir = run_dir or new_run_dir(spark, f"{report_key}_report")
-    batch = materialize(build_batch(spark, base_dir, report_key), os.path.join(run_dir, "batch"))
+    batch = materialize(build_batch(spark, base_dir, report_key, raw=raw),
+                        os.path.join(run_dir, "batch"))
     spec = batch.spec
     files = read_table(spark, base_dir, "upload_files")
     numbered_holder = {}
