@@ -68,3 +68,33 @@ def new_run_dir(spark: SparkSession, kind: str, base: str | None = None) -> str:
     """A fresh folder for one run of a job; nothing else writes there."""
     root = base or output_root(spark)
     return os.path.join(root, kind, uuid.uuid4().hex[:12])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers on every executor.
+
+    Zips the package once per session into the shared checkpoint folder and
+    registers it with ``addPyFile``; Spark copies it to each executor. Needed
+    only by jobs that run Python on executors (pandas UDFs).
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(checkpoint_root(spark), "pyfiles", app)
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "centerline.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
