@@ -97,6 +97,7 @@ def upsert_profiles(profiles_clean: DataFrame, changes: DataFrame) -> DataFrame:
 def update_profiles(profiles_clean: DataFrame, changes: DataFrame,
                     fields=FORM_FIELDS) -> DataFrame:
     """Apply edit requests: per field, the latest edit that gives a value wins."""
+    fields = tuple(f for f in fields if f in changes.columns)
     edits = _given(changes, "edit", fields)
     latest = edits.groupBy("profile_id").agg(*[
         F.max_by(clean_text(f), F.when(F.col(f).isNotNull(), F.col("change_id"))).alias(f"_new_{f}")
