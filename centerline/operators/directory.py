@@ -135,19 +135,20 @@ def identity_links(profiles_clean: DataFrame) -> DataFrame:
                           .where(F.col("value") != "").distinct())
 
 
-def identity_groups(profiles_clean: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of rows linked by a shared identifier or team email.
-
-    Each shared value is a hyperedge; labels start as each row's own id and
-    every round lowers a row's label to the smallest label among rows it
-    shares a value with. Rounds repeat until no label changes; each round's
-    labels are checkpointed so lineage stays short.
+def connected_components(members: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Label each node with the smallest node id connected to it.
+
+    ``members`` holds (kind, value, profile_id): nodes sharing a (kind, value)
+    are linked. Each shared value is a hyperedge; every round lowers a node's
+    label to the smallest label among nodes it shares a value with, until no
+    label changes. Labels are checkpointed each round so lineage stays short.
+    Returns (profile_id, label) for every node.
     """
     from centerline.session import checkpoint_root
 
-    checkpoint_root(profiles_clean.sparkSession)
-    members = identity_links(profiles_clean).checkpoint(eager=True)
-    labels = profiles_clean.select("profile_id", F.col("profile_id").alias("label"))
+    checkpoint_root(nodes.sparkSession)
+    members = members.checkpoint(eager=True)
+    labels = nodes.select("profile_id", F.col("profile_id").alias("label"))
     for _ in range(max_rounds):
         edge_min = (members.join(labels, "profile_id")
                            .groupBy("kind", "value").agg(F.min("label").alias("edge_label")))
@@ -163,6 +164,12 @@ def identity_groups(profiles_clean: DataFrame, max_rounds: int = 100) -> DataFra
         labels = updated.drop("_changed")
         if changed == 0:
             break
+    return labels
+
+
+def identity_groups(profiles_clean: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Connected components of rows linked by a shared identifier or team email."""
+    labels = connected_components(identity_links(profiles_clean), profiles_clean, max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("profile_id", F.col("label").alias("group_id"),
                                               "group_size")

@@ -25,9 +25,15 @@ def number_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequen
     """
     from centerline.session import checkpoint_root
 
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
     keys = [F.col(c) for c in group_cols]
-    ranked = (df.orderBy(*keys, *order)
+    # An explicit partition count keeps the sorted rows spread over as many
+    # tasks as the session's shuffle width, however small the data; later
+    # per-group writes then run in parallel.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranked = (df.repartitionByRange(parts, *keys, *order)
+                .sortWithinPartitions(*keys, *order)
                 .withColumn("_task", F.spark_partition_id())
                 .withColumn("_seq", F.monotonically_increasing_id()))
     ranked = ranked.checkpoint(eager=True)
@@ -60,3 +66,30 @@ def first_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "positio
     top = df.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.withColumn(name, F.row_number().over(w).cast("bigint"))
+
+
+def prefix_count(df: DataFrame, order: Sequence[Column], flag: Column,
+                 name: str = "before") -> DataFrame:
+    """Add ``name`` = number of earlier rows (in ``order``) where ``flag`` holds.
+
+    Same scheme as ``number_within_groups``: a global range-partitioned sort,
+    per-task totals, and offsets from the small table of task totals.
+    """
+    from centerline.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranked = (df.withColumn("_flag", F.when(flag, 1).otherwise(0))
+                .repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                .withColumn("_task", F.spark_partition_id())
+                .withColumn("_seq", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    totals = ranked.groupBy("_task").agg(F.sum("_flag").alias("_s"))
+    earlier_tasks = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_off", F.coalesce(F.sum("_s").over(earlier_tasks), F.lit(0)))
+    within = Window.partitionBy("_task").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    out = (ranked.withColumn("_in", F.coalesce(F.sum("_flag").over(within), F.lit(0)))
+                 .join(F.broadcast(totals.select("_task", "_off")), "_task"))
+    return (out.withColumn(name, (F.col("_off") + F.col("_in")).cast("bigint"))
+               .drop("_flag", "_task", "_seq", "_off", "_in"))

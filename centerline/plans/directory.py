@@ -75,3 +75,17 @@ def profile_snapshot_write(spark: SparkSession, base_dir: str,
     table_dir = table_dir or os.path.join(output_root(spark), "center_profiles")
     write_snapshot(Dir.conform_snapshot(read_table(spark, base_dir, "center_profiles")), table_dir)
     return read_snapshot(spark, table_dir)
+
+
+def center_directory_update(spark: SparkSession, base_dir: str,
+                            table_dir: str | None = None) -> DataFrame:
+    """Apply the change feed in order and store the result as a new directory snapshot.
+
+    The previous snapshot stays readable until the new one is complete.
+    """
+    from centerline.operators.directory_feed import apply_change_feed
+
+    table_dir = table_dir or os.path.join(output_root(spark), "center_directory")
+    result = apply_change_feed(profiles_clean(spark, base_dir), _changes(spark, base_dir))
+    write_snapshot(Dir.conform_snapshot(result), table_dir)
+    return read_snapshot(spark, table_dir)

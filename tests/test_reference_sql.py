@@ -71,6 +71,7 @@ JOBS = {
     "center_alerts": centers.center_alerts,
     "center_drilldown": centers.center_drilldown,
     "dashboard_refresh": dashboard.dashboard_refresh,
+    "dashboard_kpis": dashboard.dashboard_kpis,
     "review_kpis": reports.review_kpis,
     "batch_history": reports.batch_history,
     "performance_series": reports.performance_series,
