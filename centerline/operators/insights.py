@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from centerline.functions.numbers import to_number
 from centerline.functions.text import clean_text
@@ -48,12 +48,12 @@ def holdout_files(rows: DataFrame, share: float = 0.2) -> DataFrame:
 
     Works on the distinct file list, which is small next to the rows.
     """
+    from centerline.operators.ordering import number_within_groups
+
     files = rows.select("upload_file").distinct()
-    w = Window.orderBy(F.col("upload_file").desc())
-    ranked = files.withColumn("_rank", F.row_number().over(w)) \
-                  .withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy()))
-    return ranked.where(F.col("_rank") <= F.ceil(F.col("_files") * F.lit(share))) \
-                 .select("upload_file")
+    total = files.agg(F.count(F.lit(1))).scalar()
+    ranked = number_within_groups(files, [], [F.col("upload_file").desc()], "_rank")
+    return ranked.where(F.col("_rank") <= F.ceil(total * F.lit(share))).select("upload_file")
 
 
 def lead_features(rows: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def payable_propensity(rows: DataFrame, holdout: DataFrame) -> tuple[DataFrame,
 
     feats = lead_features(rows)
     held = holdout.withColumn("_held", F.lit(True))
-    feats = feats.join(F.broadcast(held), "upload_file", "left") \
+    feats = feats.join(held, "upload_file", "left") \
                  .withColumn("_held", F.coalesce("_held", F.lit(False)))
     train = feats.where(F.col("label").isNotNull() & ~F.col("_held"))
     cats = ["disposition", "state", "diabetic"]
@@ -108,14 +108,20 @@ def payable_propensity(rows: DataFrame, holdout: DataFrame) -> tuple[DataFrame,
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "p_payable") -> float:
-    """Area under the ROC curve from ranks (ties share their average rank)."""
-    stats = scored.select(label, score).groupBy(score).agg(
-        F.sum(F.col(label)).alias("pos"), F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = stats.withColumn("_below", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    ranked = ranked.withColumn("_avg_rank", F.col("_below") + (F.col("n") + 1) / 2.0)
-    agg = ranked.agg(F.sum(F.col("pos") * F.col("_avg_rank")).alias("r"),
-                     F.sum("pos").alias("p"), F.sum("n").alias("t")).first()
+    """Area under the ROC curve from ranks (tied scores share their average rank).
+
+    Ranks come from the distributed numbering, so no single task sorts all
+    scores.
+    """
+    from centerline.operators.ordering import number_within_groups
+
+    keyed = scored.select(F.col(label).alias("_y"), F.col(score).alias("_s"),
+                          F.monotonically_increasing_id().alias("_id"))
+    ranked = number_within_groups(keyed, [], [F.col("_s"), F.col("_id")], "_pos")
+    ties = ranked.groupBy("_s").agg(((F.min("_pos") + F.max("_pos")) / 2.0).alias("_avg"),
+                                    F.sum("_y").alias("_pos_n"), F.count(F.lit(1)).alias("_n"))
+    agg = ties.agg(F.sum(F.col("_pos_n") * F.col("_avg")).alias("r"),
+                   F.sum("_pos_n").alias("p"), F.sum("_n").alias("t")).first()
     p, t = agg["p"] or 0, agg["t"] or 0
     neg = t - p
     if p == 0 or neg == 0:

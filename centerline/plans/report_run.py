@@ -33,6 +33,22 @@ from centerline.sources.tables import read_table
 from centerline.sources.uploads import rejected_uploads
 
 MAX_RECORDS_PER_FILE = 1_000_000
+# Rows of one identifier written by one task; a larger identifier is spread
+# over several tasks (several files in its folder).
+WRITE_CHUNK_ROWS = 200_000
+
+
+def spread_for_write(df: DataFrame, key: str, position: str = "position") -> DataFrame:
+    """Distribute rows for a write partitioned by ``key``, in ``position`` order.
+
+    Hashing on the key spreads many small identifiers evenly over tasks;
+    adding the row chunk splits an identifier with a large share of the rows
+    across tasks. Each task then writes its folders in position order.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    chunk = F.floor((F.col(position) - 1) / F.lit(WRITE_CHUNK_ROWS))
+    return (df.repartition(parts, F.col(key), chunk)
+              .sortWithinPartitions(key, position))
 
 
 def run_concurrently(jobs: dict) -> dict:
@@ -100,7 +116,7 @@ def write_extracts(batch: ReportBatch, summary: DataFrame, history: DataFrame,
         "dispositions": extracts.center_dispositions(dispositions, names),
     }
     jobs = {"leads": lambda: (
-        leads.sortWithinPartitions("export", "position").write.partitionBy("export")
+        spread_for_write(leads, "export").write.partitionBy("export")
              .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("header", True)
              .option("escape", '"').csv(os.path.join(run_dir, "extracts", "leads")))}
     for name, table in sections.items():
@@ -146,9 +162,9 @@ def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: Da
             for name, table in tables.items()}
     detail_path = os.path.join(root, "center_detail")
     jobs["center_detail"] = lambda: (
-        detail.withColumn("identifier_key", F.sha2("Identifier", 256))
-              .sortWithinPartitions("identifier_key", "position")
-              .write.partitionBy("identifier_key").parquet(detail_path))
+        spread_for_write(detail.withColumn("identifier_key", F.sha2("Identifier", 256)),
+                         "identifier_key")
+        .write.partitionBy("identifier_key").parquet(detail_path))
     run_concurrently(jobs)
     counts = [spark.read.parquet(os.path.join(root, name)).agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(name).alias("table_name"), "rows") for name in tables]

@@ -52,3 +52,12 @@ def test_propensity_scores_and_holdout_auc(spark):
     assert 0.0 <= lo <= hi <= 1.0
     auc = I.roc_auc(held)
     assert not math.isnan(auc) and auc >= 0.70
+
+
+def test_roc_auc_matches_pair_count(spark):
+    pairs = [(1.0, 0.9), (0.0, 0.8), (1.0, 0.8), (0.0, 0.1), (1.0, 0.5), (0.0, 0.5), (0.0, 0.3)]
+    df = spark.createDataFrame(pairs, "label double, p_payable double")
+    pos = [s for y, s in pairs if y == 1]
+    neg = [s for y, s in pairs if y == 0]
+    brute = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+    assert math.isclose(I.roc_auc(df), brute)
