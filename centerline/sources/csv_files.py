@@ -27,9 +27,12 @@ def csv_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Dat
     """The header line of every file (one row per file)."""
     lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
              .text(folder).select("value", F.col("_metadata.file_path").alias("file_path"),
-                                  F.col("_metadata.file_block_start").alias("block")))
+                                  F.col("_metadata.file_block_start").alias("block"),
+                                  F.monotonically_increasing_id().alias("_id")))
+    # Rows of a split keep file order, so the smallest id in the first split
+    # is the file's first line.
     firsts = lines.where(F.col("block") == 0).groupBy("file_path").agg(
-        F.first("value").alias("header"))
+        F.min_by("value", "_id").alias("header"))
     return firsts
 
 
