@@ -35,12 +35,19 @@ IDENTIFIER_COLUMNS = {"cgm": "CGMIdentifier", "ecp": "ECPIdentifier", "medadv":
 PROFILE_OUTPUT = ("profile_id",) + PROFILE_FIELDS
 
 
-def search_profiles(profiles_clean: DataFrame, text: str = "") -> DataFrame:
-    """Rows where any field contains ``text`` literally, ignoring case; all rows for ''."""
+def search_profiles(profiles_clean: DataFrame, text: str = "", regex: bool = False) -> DataFrame:
+    """Rows where any field contains ``text``, ignoring case; all rows for ''.
+
+    The text is matched literally unless ``regex`` is set, in which case it
+    is a (case-insensitive) regular expression.
+    """
     if text == "":
         return profiles_clean
-    needle = F.lower(F.lit(text))
     values = F.array(*[F.col(c) for c in PROFILE_FIELDS])
+    if regex:
+        pattern = "(?i)" + text
+        return profiles_clean.where(F.exists(values, lambda v: v.rlike(pattern)))
+    needle = F.lower(F.lit(text))
     return profiles_clean.where(F.exists(values, lambda v: F.instr(F.lower(v), needle) > 0))
 
 

@@ -14,6 +14,10 @@ from centerline.functions.times import DEFAULT_EXTRA_LAYOUTS, to_time
 
 
 def _typed(df: DataFrame, columns: list[tuple[str, str]], extra_layouts) -> DataFrame:
+    from centerline.sources.tables import conform_table
+
+    if set(c for c, _ in columns) - set(df.columns):
+        df = conform_table(df, [c for c, _ in columns])
     out = []
     for name, kind in columns:
         if kind == "time":

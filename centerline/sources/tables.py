@@ -49,6 +49,28 @@ KNOWN_SCHEMAS = {
 }
 
 
+def conform_table(df: DataFrame, expected: list[str]) -> DataFrame:
+    """Exactly the expected columns, in order, from a table whose header drifted.
+
+    Each expected column takes the column of the same name, else the leftmost
+    column whose name starts with it (so ``Notes_1`` can stand in for
+    ``Notes``); a column that is absent reads as empty text. Other columns
+    are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    from centerline.operators.roles import conform_names
+
+    mapping = conform_names(df.columns, expected)
+    return df.select(*[(F.col(f"`{mapping[c]}`") if mapping[c] else F.lit("")).alias(c)
+                       for c in expected])
+
+
+def table_columns(name: str) -> list[str]:
+    """Column names of a known table, in order."""
+    return [part.strip().split(" ")[0].strip("`") for part in KNOWN_SCHEMAS[name].split(",")]
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 

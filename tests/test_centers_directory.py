@@ -53,8 +53,11 @@ def _union_find(rows):
 def test_identity_groups_match_union_find(spark):
     rnd = random.Random(3)
     rows = []
+
+    def pick(prefix, n):
+        return f"{prefix}{rnd.randint(0, n)}" if rnd.random() < 0.3 else ""
+
     for pid in range(1, 301):
-        pick = lambda p, n: (f"{p}{rnd.randint(0, n)}" if rnd.random() < 0.3 else "")
         email = rnd.choice(["", "", f"T{rnd.randint(0, 60)}@X.com", f"t{rnd.randint(0, 60)}@x.com"])
         rows.append((pid, pick("LS", 200), pick("SUB", 200), pick("MA", 200), pick("BG", 200), email))
     df = spark.createDataFrame(rows, "profile_id long, CGMIdentifier string, ECPIdentifier string, "
@@ -94,3 +97,28 @@ def test_update_latest_non_null_wins_and_keeps_address(spark):
         "change_id long, action string, profile_id long, CenterName string, Address string, TeamEmail string")
     row = D.update_profiles(clean_profiles(profiles), changes).collect()
     assert [(r.profile_id, r.CenterName, r.Address, r.TeamEmail) for r in row] == [(1, "B", "addr", "z@y")]
+
+
+def test_search_is_literal_unless_asked(spark):
+    profiles = spark.createDataFrame([(1, "Acme (US)"), (2, "Acme US"), (3, " Alpha")],
+                                     "profile_id long, CenterName string")
+    clean = clean_profiles(profiles)
+    def ids(df):
+        return sorted(r.profile_id for r in df.collect())
+    assert ids(D.search_profiles(clean, "acme (us)")) == [1]
+    assert ids(D.search_profiles(clean, "Acme (US)", regex=True)) == [2]
+    assert ids(D.search_profiles(clean, "")) == [1, 2, 3]
+    assert ids(D.search_profiles(clean, " Alpha")) == []
+
+
+def test_conform_table_prefers_exact_then_leftmost_prefix(spark):
+    from centerline.sources.logs import typed_error_log
+    from centerline.sources.tables import conform_table
+
+    df = spark.createDataFrame([("a", "b", "c")], "Notes_1 string, Notes string, Extra string")
+    assert [tuple(r) for r in conform_table(df, ["Notes", "Missing"]).collect()] == [("b", "")]
+    drifted = spark.createDataFrame([(1, "2025-01-02 03:04:05", "x", "Email Send Failure", "d", "3")],
+                                    "sheet_row long, Timestamp_1 string, ReportType string, "
+                                    "ErrorType string, Details string, Count string")
+    row = typed_error_log(drifted).first()
+    assert str(row.Timestamp) == "2025-01-02 03:04:05" and row.Count == 3 and row.Mode == ""
