@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from centerline.operators import centers as C
+from centerline.plans.concurrency import run_concurrently
 from centerline.plans.reports import DEFAULT_AS_OF
 from centerline.session import new_run_dir
 from centerline.sources.logs import typed_center_log, typed_error_log
@@ -75,11 +76,15 @@ def center_drilldown(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS
     history = spark.read.parquet(history_path)
     totals = C.history_totals(history)
     alerts = C.center_alerts(C.center_profiles_by_name(profiles), totals, as_of)
-    alerts.write.parquet(os.path.join(out_dir, "alerts"))
-    alerts = spark.read.parquet(os.path.join(out_dir, "alerts"))
-    C.recent_rows(history, C.HISTORY_COLUMNS, 15).write.parquet(os.path.join(out_dir, "recent_history"))
     errors = C.center_errors(names, typed_error_log(read_table(spark, base_dir, "error_logs")))
-    C.recent_rows(errors, C.ERROR_COLUMNS, 10).write.parquet(os.path.join(out_dir, "recent_errors"))
+    run_concurrently({
+        "alerts": lambda: alerts.write.parquet(os.path.join(out_dir, "alerts")),
+        "recent_history": lambda: C.recent_rows(history, C.HISTORY_COLUMNS, 15).write.parquet(
+            os.path.join(out_dir, "recent_history")),
+        "recent_errors": lambda: C.recent_rows(errors, C.ERROR_COLUMNS, 10).write.parquet(
+            os.path.join(out_dir, "recent_errors")),
+    })
+    alerts = spark.read.parquet(os.path.join(out_dir, "alerts"))
     kpis = C.center_kpis(names, totals, alerts)
     kpis.write.parquet(os.path.join(out_dir, "kpis"))
     return spark.read.parquet(os.path.join(out_dir, "kpis"))

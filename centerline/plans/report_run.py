@@ -18,15 +18,15 @@ Layout of a run folder:
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from centerline.operators import delivery, extracts, quality, summary as summ
 from centerline.operators.payable import WRITTEN_HEADERS
+from centerline.plans.concurrency import run_concurrently
 from centerline.plans.report_batch import ReportBatch, build_batch, materialize
-from centerline.plans.reports import DEFAULT_AS_OF, extract_rows, report_summary
+from centerline.plans.reports import DEFAULT_AS_OF, extract_rows, report_summary, seconds_label
 from centerline.session import new_run_dir
 from centerline.sources.logs import typed_center_log
 from centerline.sources.tables import read_table
@@ -51,27 +51,6 @@ def spread_for_write(df: DataFrame, key: str, position: str = "position") -> Dat
               .sortWithinPartitions(key, position))
 
 
-def run_concurrently(jobs: dict) -> dict:
-    """Run independent Spark actions from a small thread pool.
-
-    Outputs of a run do not depend on each other, so their jobs are
-    submitted together and the scheduler interleaves their tasks; the first
-    failure is raised after all have finished.
-    """
-    results, errors = {}, []
-    with ThreadPoolExecutor(max_workers=min(8, max(1, len(jobs)))) as pool:
-        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
-        for name, fut in futures.items():
-            try:
-                results[name] = fut.result()
-            except Exception as exc:
-                errors.append((name, exc))
-    if errors:
-        name, exc = errors[0]
-        raise RuntimeError(f"output {name!r} failed: {exc}") from exc
-    return results
-
-
 @dataclass
 class RunOptions:
     cc: str = ""
@@ -145,7 +124,8 @@ def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: Da
                                   "PayableAuditReason", seconds.alias("PayableDurationSeconds"))
     detail = numbered if numbered is not None else extract_rows(batch)
     tables = {
-        "review_kpis": quality.review_kpis(spec.name, opts.as_of, summary, unknown, dups),
+        "review_kpis": quality.review_kpis(spec.name, seconds_label(opts.as_of), summary, unknown,
+                                           dups),
         "center_summary": summary,
         "email_queue": delivery.delivery_queue(manifest, opts.test_mode, opts.test_email),
         "missing_emails": quality.missing_email_centers(summary),

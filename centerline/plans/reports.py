@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from centerline.functions.text import clean_text
 from centerline.operators import delivery, extracts, quality, summary as summ
 from centerline.operators.ordering import first_n, number_within_groups
-from centerline.operators.payable import AUDIT_REASON, DURATION_SECONDS, PAYABLE
+from centerline.operators.payable import AUDIT_REASON, DURATION_SECONDS, PAYABLE, WRITTEN_HEADERS
 from centerline.operators.roles import ROLES, header_roles
 from centerline.plans.report_batch import ReportBatch, build_batch, lookup_for, scan_batch
 from centerline.sources.logs import typed_center_log
@@ -23,6 +23,13 @@ from centerline.spec import REPORT_KEYS, report_spec
 DEFAULT_AS_OF = "2025-07-01 00:00:00"
 
 
+def seconds_label(as_of: str) -> str:
+    """``as_of`` written as yyyy-MM-dd HH:mm:ss, whatever ISO form it came in."""
+    from datetime import datetime
+
+    return datetime.fromisoformat(as_of).strftime("%Y-%m-%d %H:%M:%S")
+
+
 def report_summary(batch: ReportBatch, cc: str = "") -> DataFrame:
     return summ.center_summary(batch.enriched, batch.payable_column, batch.roles.get("amount"), cc)
 
@@ -71,7 +78,7 @@ def export_columns_table(spark: SparkSession, base_dir: str) -> DataFrame:
         roles = header_roles(cols, spec)
         payable_added = spec.payable_rule == "passthrough" and roles.get("payable") is None
         kept = extracts.export_columns(cols, spec, roles, payable_added)
-        rows += [(key, i + 1, name) for i, name in enumerate(kept)]
+        rows += [(key, i + 1, WRITTEN_HEADERS.get(name, name)) for i, name in enumerate(kept)]
     return spark.createDataFrame(rows, "report_key string, position bigint, column_name string")
 
 
@@ -191,7 +198,7 @@ def review_kpis(spark: SparkSession, base_dir: str, report_key: str = "cgm",
     b = build_batch(spark, base_dir, report_key)
     unknown = quality.unknown_identifier_rows(b.enriched, b.row_key, b.roles["identifier"])
     dups = quality.duplicate_leads(b.raw, b.roles.get("duplicate_key"), b.row_key)
-    return quality.review_kpis(b.spec.name, as_of, report_summary(b), unknown, dups)
+    return quality.review_kpis(b.spec.name, seconds_label(as_of), report_summary(b), unknown, dups)
 
 
 def export_file_names(spark: SparkSession, base_dir: str, report_key: str = "cgm",

@@ -95,3 +95,17 @@ def test_file_names_keep_colliding_identifiers_apart(spark):
     assert names == {"UnknownCenter__A_B.xlsx"}
     keys = {r[0] for r in s.select(extracts.export_key("CenterName", "Identifier")).collect()}
     assert len(keys) == 2
+
+
+def test_export_columns_table_uses_written_headers(spark):
+    from centerline.plans.reports import export_columns_table
+    from tests.conftest import data_dir
+
+    rows = {(r.report_key, r.position): r.column_name
+            for r in export_columns_table(spark, data_dir("sf0.01")).collect()}
+    cgm = [rows[("cgm", i)] for i in range(1, 13)]
+    assert cgm == ["CallId", "LeadSource", "FirstName", "LastName", "Phone", "State", "CreatedDate",
+                   "Payable", "Duration", "Disposition", "Notes", "Payable Audit Reason"]
+    ecp = [rows[("ecp", i)] for i in range(1, 16)]
+    assert ecp[4] == "FromNumber" and "Buyer" not in ecp
+    assert ecp[-3:] == ["Payable", "Payable Audit Reason", "Payable Duration Seconds"]
