@@ -70,25 +70,51 @@ def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def append_once(df: DataFrame, table_dir: str, batch_id: str) -> bool:
-    """Append ``df`` as batch ``batch_id`` unless that batch is already stored.
+def completed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first complete attempt under a write-once folder, or None."""
+    root = folder.rstrip("/")
+    for name in list_folders(spark, root):
+        if name.startswith("attempt=") and complete(spark, f"{root}/{name}"):
+            return f"{root}/{name}"
+    return None
 
-    Returns True when this call wrote the batch. A batch folder left
-    incomplete by a stopped run is replaced.
+
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write ``df`` under ``folder`` unless a complete copy is already there.
+
+    Every try writes a fresh ``attempt=...`` sub-folder, so an attempt left
+    incomplete by a stopped run is never touched or removed; readers use the
+    first complete attempt. Returns True when this call wrote the data.
     """
     spark = df.sparkSession
-    path = f"{table_dir.rstrip('/')}/batch_id={batch_id}"
-    if complete(spark, path):
+    if completed_attempt(spark, folder) is not None:
         return False
-    df.write.mode("overwrite").parquet(path)
+    attempt = f"attempt={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{attempt}")
     return True
 
 
+def read_once(spark: SparkSession, folder: str) -> DataFrame:
+    path = completed_attempt(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"no complete data under {folder}")
+    return spark.read.parquet(path)
+
+
+def append_once(df: DataFrame, table_dir: str, batch_id: str) -> bool:
+    """Append ``df`` as batch ``batch_id`` unless that batch is already stored."""
+    return write_once(df, f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
-    """Every complete batch of an append-once table, with its ``batch_id``."""
+    """Every stored batch of an append-once table (first complete attempt each), with ``batch_id``."""
     root = table_dir.rstrip("/")
-    done = [f"{root}/{n}" for n in list_folders(spark, root)
-            if n.startswith("batch_id=") and complete(spark, f"{root}/{n}")]
-    if not done:
+    paths = []
+    for name in list_folders(spark, root):
+        if name.startswith("batch_id="):
+            done = completed_attempt(spark, f"{root}/{name}")
+            if done is not None:
+                paths.append(done)
+    if not paths:
         return spark.createDataFrame([], schema) if schema else None
-    return spark.read.option("basePath", root).parquet(*done)
+    return spark.read.option("basePath", root).parquet(*paths).drop("attempt")

@@ -19,7 +19,7 @@ from centerline.functions.text import clean_text, null_tokens_to_null
 from centerline.operators.payable import payable_by_duration, payable_flag
 from centerline.session import new_run_dir
 from centerline.sources.logs import typed_error_log
-from centerline.sources.sinks import complete, read_batches
+from centerline.sources.sinks import append_once, read_batches
 from centerline.sources.tables import read_table
 from centerline.sources.uploads import accepted_files, upload_columns
 from centerline.spec import report_spec
@@ -37,9 +37,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 def _update_writer(updates_dir: str):
     def write(batch: DataFrame, epoch: int) -> None:
-        path = f"{updates_dir}/batch_id={epoch:012d}"
-        if not complete(batch.sparkSession, path):
-            batch.write.mode("overwrite").parquet(path)
+        append_once(batch, updates_dir, f"{epoch:012d}")
     return write
 
 
