@@ -12,7 +12,9 @@ import os
 import duckdb
 import pytest
 
-from centerline.plans import centers, dashboard, directory, report_run, reports, uploads
+from centerline.plans import (centers, dashboard, directory, ingest, logging_jobs, report_run,
+                              reports, uploads)
+from centerline.streaming import totals
 from tests.conftest import assert_same_rows, data_dir
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
@@ -79,6 +81,12 @@ JOBS = {
     "ecp_payable_by_duration": reports.ecp_payable_by_duration,
     "payable_audit": reports.payable_audit,
     "center_exports": reports.center_exports,
+    "profile_snapshot_write": directory.profile_snapshot_write,
+    "streaming_call_center_totals": totals.streaming_call_center_totals,
+    "streaming_error_counts": totals.streaming_error_counts,
+    "report_run_logging": logging_jobs.report_run_logging,
+    "admin_review_bundle": report_run.admin_review_bundle,
+    "incremental_report_ingest": ingest.incremental_report_ingest,
 }
 
 TABLES = ("center_profiles", "profile_changes", "lead_rows", "call_rows", "upload_files",
