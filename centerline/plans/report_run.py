@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from centerline.operators import delivery, extracts, quality, summary as summ
@@ -77,17 +78,25 @@ def _parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def keyed_rows(batch: ReportBatch, summary: DataFrame,
+               numbered: DataFrame | None = None) -> DataFrame:
+    """Numbered batch rows with their extract key, spread for per-identifier writes."""
+    keyed = summary.select("Identifier", extracts.export_key("CenterName", "Identifier")
+                           .alias("export"))
+    numbered = numbered if numbered is not None else extract_rows(batch)
+    return spread_for_write(numbered.join(keyed, "Identifier"), "export")
+
+
 def write_extracts(batch: ReportBatch, summary: DataFrame, history: DataFrame,
                    dispositions: DataFrame, run_dir: str, opts: RunOptions,
-                   numbered: DataFrame | None = None) -> None:
+                   spread: DataFrame | None = None) -> None:
     """Write each identifier's extract sections apart, rows in position order."""
     spec = batch.spec
     keyed = summary.select("Identifier", extracts.export_key("CenterName", "Identifier")
                            .alias("export"))
     kept = extracts.export_columns(batch.upload_cols, spec, batch.roles, batch.payable_added)
-    numbered = numbered if numbered is not None else extract_rows(batch)
-    rows = numbered.join(keyed, "Identifier")
-    leads = _headed(rows.select("export", "Identifier", "position", *kept))
+    spread = spread if spread is not None else keyed_rows(batch, summary)
+    leads = _headed(spread.select("export", "Identifier", "position", *kept))
     names = extracts.export_file_names(summary, opts.extension)
     sections = {
         "scorecard": extracts.center_scorecard(summary, spec.name),
@@ -95,7 +104,7 @@ def write_extracts(batch: ReportBatch, summary: DataFrame, history: DataFrame,
         "dispositions": extracts.center_dispositions(dispositions, names),
     }
     jobs = {"leads": lambda: (
-        spread_for_write(leads, "export").write.partitionBy("export")
+        leads.write.partitionBy("export")
              .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("header", True)
              .option("escape", '"').csv(os.path.join(run_dir, "extracts", "leads")))}
     for name, table in sections.items():
@@ -110,7 +119,7 @@ def write_extracts(batch: ReportBatch, summary: DataFrame, history: DataFrame,
 
 def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: DataFrame,
                         run_dir: str, opts: RunOptions,
-                        numbered: DataFrame | None = None) -> DataFrame:
+                        spread: DataFrame | None = None) -> DataFrame:
     """Write the reviewer's tables; returns one row per table with its row count."""
     spec = batch.spec
     unknown = quality.unknown_identifier_rows(batch.enriched, batch.row_key, batch.roles["identifier"])
@@ -122,7 +131,7 @@ def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: Da
                                   "Identifier_normalized", "FinalCenterName",
                                   F.col(batch.payable_column).alias("Payable"),
                                   "PayableAuditReason", seconds.alias("PayableDurationSeconds"))
-    detail = numbered if numbered is not None else extract_rows(batch)
+    detail = spread if spread is not None else keyed_rows(batch, summary)
     tables = {
         "review_kpis": quality.review_kpis(spec.name, seconds_label(opts.as_of), summary, unknown,
                                            dups),
@@ -141,10 +150,8 @@ def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: Da
     jobs = {name: (lambda t=table, n=name: t.write.parquet(os.path.join(root, n)))
             for name, table in tables.items()}
     detail_path = os.path.join(root, "center_detail")
-    jobs["center_detail"] = lambda: (
-        spread_for_write(detail.withColumn("identifier_key", F.sha2("Identifier", 256)),
-                         "identifier_key")
-        .write.partitionBy("identifier_key").parquet(detail_path))
+    # Partitioned by the identifier's extract key: one folder per identifier.
+    jobs["center_detail"] = lambda: detail.write.partitionBy("export").parquet(detail_path)
     run_concurrently(jobs)
     counts = [spark.read.parquet(os.path.join(root, name)).agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(name).alias("table_name"), "rows") for name in tables]
@@ -187,6 +194,9 @@ def run_report(spark: SparkSession, base_dir: str, report_key: str,
     summary = spark.read.parquet(os.path.join(run_dir, "summary"))
     dispositions = spark.read.parquet(os.path.join(run_dir, "dispositions"))
     numbered = numbered_holder["df"]
+    # Both per-identifier outputs (redacted extracts, unredacted review
+    # detail) are written from one shuffle of the numbered rows.
+    spread = keyed_rows(batch, summary, numbered).persist(StorageLevel.MEMORY_AND_DISK)
     log = typed_center_log(read_table(spark, base_dir, "center_logs"))
     history = extracts.batch_history(log, summary, spec.name)
     manifest = delivery.delivery_manifest(summary, opts.cc, opts.extension)
@@ -197,16 +207,19 @@ def run_report(spark: SparkSession, base_dir: str, report_key: str,
         "center_summary_csv": lambda: _csv(summ.ordered_summary(summary),
                                            os.path.join(run_dir, "center_summary.csv")),
         "extracts": lambda: write_extracts(batch, summary, history, dispositions, run_dir, opts,
-                                           numbered),
+                                           spread),
         "review": lambda: bundle_holder.setdefault("df", write_review_bundle(
-            batch, summary, dispositions, run_dir, opts, numbered)),
+            batch, summary, dispositions, run_dir, opts, spread)),
         "outbox": lambda: delivery.outbox(manifest, spec.name, opts.test_mode,
                                           opts.test_email).write.parquet(outbox_path),
     }
     if has_dispositions:
         jobs["disposition_csv"] = lambda: _csv(dispositions.orderBy("Identifier", "Disposition"),
                                                os.path.join(run_dir, "disposition_summary.csv"))
-    run_concurrently(jobs)
+    try:
+        run_concurrently(jobs)
+    finally:
+        spread.unpersist()
     bundle = bundle_holder["df"]
     outbox = spark.read.parquet(outbox_path)
     return {"summary": summary, "bundle": bundle, "outbox": outbox, "batch": batch.enriched,
