@@ -15,6 +15,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """Partitions for a sort or spread of ``df``.
+
+    At least the session's shuffle width, and at least as many partitions as
+    the input already has (a file scan has one per ``maxPartitionBytes`` of
+    data), so partitions stay a bounded size however large the input is.
+    Planning the input's partitions runs no job.
+    """
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, df.rdd.getNumPartitions())
+
+
 def number_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                          name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n within each group, following ``order``.
@@ -28,10 +40,10 @@ def number_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequen
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = [F.col(c) for c in group_cols]
-    # An explicit partition count keeps the sorted rows spread over as many
-    # tasks as the session's shuffle width, however small the data; later
-    # per-group writes then run in parallel.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # An explicit partition count keeps the sorted rows spread over at least
+    # the shuffle width, however small the data; later per-group writes then
+    # run in parallel.
+    parts = shuffle_width(df)
     ranked = (df.repartitionByRange(parts, *keys, *order)
                 .sortWithinPartitions(*keys, *order)
                 .withColumn("_task", F.spark_partition_id())
@@ -79,7 +91,7 @@ def prefix_count(df: DataFrame, order: Sequence[Column], flag: Column,
 
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = shuffle_width(df)
     ranked = (df.withColumn("_flag", F.when(flag, 1).otherwise(0))
                 .repartitionByRange(parts, *order).sortWithinPartitions(*order)
                 .withColumn("_task", F.spark_partition_id())

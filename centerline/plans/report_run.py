@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from centerline.operators import delivery, extracts, quality, summary as summ
 from centerline.operators.payable import WRITTEN_HEADERS
+from centerline.operators.ordering import shuffle_width
 from centerline.plans.concurrency import run_concurrently
 from centerline.plans.report_batch import ReportBatch, build_batch, materialize
 from centerline.plans.reports import DEFAULT_AS_OF, extract_rows, report_summary, seconds_label
@@ -46,7 +47,7 @@ def spread_for_write(df: DataFrame, key: str, position: str = "position") -> Dat
     adding the row chunk splits an identifier with a large share of the rows
     across tasks. Each task then writes its folders in position order.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = shuffle_width(df)
     chunk = F.floor((F.col(position) - 1) / F.lit(WRITE_CHUNK_ROWS))
     return (df.repartition(parts, F.col(key), chunk)
               .sortWithinPartitions(key, position))
