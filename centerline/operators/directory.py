@@ -142,13 +142,17 @@ def identity_links(profiles_clean: DataFrame) -> DataFrame:
                           .where(F.col("value") != "").distinct())
 
 
-def connected_components(members: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label each node with the smallest node id connected to it.
 
     ``members`` holds (kind, value, profile_id): nodes sharing a (kind, value)
-    are linked. Each shared value is a hyperedge; every round lowers a node's
-    label to the smallest label among nodes it shares a value with, until no
-    label changes. Labels are checkpointed each round so lineage stays short.
+    are linked. Each shared value is a hyperedge. Every round lowers a node's
+    label to the smallest label among nodes it shares a value with, then
+    lets each node take its label's own label (pointer jumping), so a long
+    chain of links is collapsed in a logarithmic number of rounds rather
+    than one round per link. Labels only ever decrease and are node ids, so
+    the loop ends; it runs until no label changes, with no round limit.
+    Labels are checkpointed each round so lineage stays short.
     Returns (profile_id, label) for every node.
     """
     from centerline.session import checkpoint_root
@@ -156,27 +160,32 @@ def connected_components(members: DataFrame, nodes: DataFrame, max_rounds: int =
     checkpoint_root(nodes.sparkSession)
     members = members.checkpoint(eager=True)
     labels = nodes.select("profile_id", F.col("profile_id").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         edge_min = (members.join(labels, "profile_id")
                            .groupBy("kind", "value").agg(F.min("label").alias("edge_label")))
         offered = (members.join(edge_min, ["kind", "value"])
                           .groupBy("profile_id").agg(F.min("edge_label").alias("offer")))
-        updated = (labels.join(offered, "profile_id", "left")
-                         .select("profile_id", F.least("label", F.coalesce("offer", "label"))
-                                 .alias("label"),
-                                 (F.coalesce(F.col("offer"), F.col("label")) < F.col("label"))
-                                 .alias("_changed"))
-                         .checkpoint(eager=True))
+        lowered = (labels.join(offered, "profile_id", "left")
+                         .select("profile_id", F.col("label").alias("_old"),
+                                 F.least("label", F.coalesce("offer", "label")).alias("label")))
+        parent = lowered.select(F.col("profile_id").alias("label"),
+                                F.col("label").alias("_parent_label"))
+        updated = (lowered.join(parent, "label", "left")
+                          .select("profile_id",
+                                  F.least("label", F.coalesce("_parent_label", "label"))
+                                  .alias("label"), "_old")
+                          .withColumn("_changed", F.col("label") < F.col("_old"))
+                          .drop("_old")
+                          .checkpoint(eager=True))
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
-def identity_groups(profiles_clean: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_groups(profiles_clean: DataFrame) -> DataFrame:
     """Connected components of rows linked by a shared identifier or team email."""
-    labels = connected_components(identity_links(profiles_clean), profiles_clean, max_rounds)
+    labels = connected_components(identity_links(profiles_clean), profiles_clean)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("profile_id", F.col("label").alias("group_id"),
                                               "group_size")

@@ -67,6 +67,30 @@ def test_identity_groups_match_union_find(spark):
     assert got == _union_find(rows)
 
 
+def test_identity_groups_long_chain(spark):
+    """A chain where each row shares a value only with the next one: one group.
+
+    Rows alternate between sharing an identifier and sharing an email, with
+    the smallest id at one end, so a label has to travel the whole chain.
+    Two extra rows form their own pair and one row stands alone.
+    """
+    n = 200
+    rows = []
+    for pid in range(1, n + 1):
+        cgm = f"LS{pid // 2}" if pid % 2 == 0 else f"LS{(pid - 1) // 2}"
+        email = f"t{(pid + 1) // 2}@x.com"
+        rows.append((pid, cgm, "", "", "", email))
+    rows += [(n + 1, "PAIR", "", "", "", ""), (n + 2, "PAIR", "", "", "", ""),
+             (n + 3, "", "", "", "", "")]
+    df = spark.createDataFrame(rows, "profile_id long, CGMIdentifier string, ECPIdentifier string, "
+                                     "MAIdentifier string, BGMIdentifier string, TeamEmail string")
+    got = {r.profile_id: (r.group_id, r.group_size)
+           for r in D.identity_groups(clean_profiles(df)).collect()}
+    expected = _union_find(rows)
+    assert got == expected
+    assert expected[n] == (1, n)
+
+
 def test_upsert_readd_replaces_and_moves_last(spark):
     profiles = spark.createDataFrame(
         [(1, "Alpha Center", "A1"), (2, "Beta/Two", "B2"), (3, "Alpha Copy", "A1"), (4, "", "")],
