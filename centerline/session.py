@@ -14,6 +14,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.centerline.outputDir"
+# Session key holding the private folder chosen when the cluster names no
+# checkpoint folder. Spark does not let a running session set
+# ``spark.checkpoint.dir`` itself, so the choice is kept under this key.
+PRIVATE_DIR_CONF = "spark.centerline.checkpointDir"
 
 
 def build_session(app_name: str = "centerline", master: str | None = None,
@@ -45,12 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     Uses ``spark.checkpoint.dir`` when the cluster sets it; otherwise picks a
-    fresh private folder for this session and records it in the session.
+    fresh private folder for this session (local runs and tests only) and
+    records it in the session under ``PRIVATE_DIR_CONF``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(PRIVATE_DIR_CONF, None)
     if not root:
         root = tempfile.mkdtemp(prefix="centerline-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(PRIVATE_DIR_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root

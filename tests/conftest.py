@@ -28,8 +28,6 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="centerline-test-"))
     session.conf.set("spark.centerline.outputDir", tempfile.mkdtemp(prefix="centerline-out-"))
     yield session
 
