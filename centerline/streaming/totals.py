@@ -4,9 +4,10 @@ Both jobs aggregate without a watermark, because rows of any age must
 count. Their state (distinct line keys, running aggregates) lives in the
 state store under the query's checkpoint, so a restarted query resumes
 where it stopped without losing or double-counting rows. Each micro-batch
-writes the aggregates it changed into its own folder of an updates table;
-rewriting a batch after a restart replaces that folder, and the current
-totals are the latest update of every key.
+writes the aggregates it changed into its own write-once folder of an
+updates table; a batch run again after a restart computes the same rows and
+keeps the first complete copy, and the current totals are the latest update
+of every key.
 """
 
 from __future__ import annotations
