@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, functions as F
 
 from centerline.functions.text import clean_text
@@ -152,15 +155,26 @@ def connected_components(members: DataFrame, nodes: DataFrame) -> DataFrame:
     chain of links is collapsed in a logarithmic number of rounds rather
     than one round per link. Labels only ever decrease and are node ids, so
     the loop ends; it runs until no label changes, with no round limit.
-    Labels are checkpointed each round so lineage stays short.
+    Each round's labels are written once as a table in the shared
+    checkpoint folder and read back, so lineage stays short.
     Returns (profile_id, label) for every node.
     """
     from centerline.session import checkpoint_root
 
-    checkpoint_root(nodes.sparkSession)
-    members = members.checkpoint(eager=True)
+    spark = nodes.sparkSession
+    work = os.path.join(checkpoint_root(spark), "components", uuid.uuid4().hex[:12])
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        # One pass to compute and store; an eager checkpoint would compute twice.
+        path = os.path.join(work, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    members = written(members, "members")
     labels = nodes.select("profile_id", F.col("profile_id").alias("label"))
+    step = 0
     while True:
+        step += 1
         edge_min = (members.join(labels, "profile_id")
                            .groupBy("kind", "value").agg(F.min("label").alias("edge_label")))
         offered = (members.join(edge_min, ["kind", "value"])
@@ -170,13 +184,12 @@ def connected_components(members: DataFrame, nodes: DataFrame) -> DataFrame:
                                  F.least("label", F.coalesce("offer", "label")).alias("label")))
         parent = lowered.select(F.col("profile_id").alias("label"),
                                 F.col("label").alias("_parent_label"))
-        updated = (lowered.join(parent, "label", "left")
+        updated = written(lowered.join(parent, "label", "left")
                           .select("profile_id",
                                   F.least("label", F.coalesce("_parent_label", "label"))
                                   .alias("label"), "_old")
                           .withColumn("_changed", F.col("label") < F.col("_old"))
-                          .drop("_old")
-                          .checkpoint(eager=True))
+                          .drop("_old"), f"round-{step:05d}")
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
