@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, functions as F
 
 from centerline.functions.text import clean_text
-from centerline.operators.ordering import number_within_groups
+from centerline.operators.ordering import number_within_groups, stored
 from centerline.sources.tables import PROFILE_FIELDS
 
 # Fields an add or edit form supplies; the others (address, BGM identifier
@@ -159,18 +156,7 @@ def connected_components(members: DataFrame, nodes: DataFrame) -> DataFrame:
     checkpoint folder and read back, so lineage stays short.
     Returns (profile_id, label) for every node.
     """
-    from centerline.session import checkpoint_root
-
-    spark = nodes.sparkSession
-    work = os.path.join(checkpoint_root(spark), "components", uuid.uuid4().hex[:12])
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        # One pass to compute and store; an eager checkpoint would compute twice.
-        path = os.path.join(work, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    members = written(members, "members")
+    members = stored(members, "links")
     labels = nodes.select("profile_id", F.col("profile_id").alias("label"))
     step = 0
     while True:
@@ -184,12 +170,12 @@ def connected_components(members: DataFrame, nodes: DataFrame) -> DataFrame:
                                  F.least("label", F.coalesce("offer", "label")).alias("label")))
         parent = lowered.select(F.col("profile_id").alias("label"),
                                 F.col("label").alias("_parent_label"))
-        updated = written(lowered.join(parent, "label", "left")
+        updated = stored(lowered.join(parent, "label", "left")
                           .select("profile_id",
                                   F.least("label", F.coalesce("_parent_label", "label"))
                                   .alias("label"), "_old")
                           .withColumn("_changed", F.col("label") < F.col("_old"))
-                          .drop("_old"), f"round-{step:05d}")
+                          .drop("_old"), f"labels-round-{step:05d}")
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -10,6 +10,8 @@ the only extra data moved.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -27,18 +29,29 @@ def shuffle_width(df: DataFrame) -> int:
     return max(configured, df.rdd.getNumPartitions())
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as a table in the shared checkpoint folder, read back.
+
+    Cuts lineage like a reliable checkpoint and survives lost executors, but
+    computes ``df`` once: an eager checkpoint runs the last stage twice (to
+    count, then to save), which for a sorted batch means sorting it twice.
+    """
+    from centerline.session import checkpoint_root
+
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "stored", f"{label}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def number_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                          name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n within each group, following ``order``.
 
     ``order`` must make the order total (end with a unique key). The sorted,
-    numbered rows are checkpointed to the shared checkpoint folder so that
-    both passes see identical task boundaries, also after a lost executor.
+    numbered rows are stored in the shared checkpoint folder so that both
+    passes see identical task boundaries, also after a lost executor.
     """
-    from centerline.session import checkpoint_root
-
-    spark = df.sparkSession
-    checkpoint_root(spark)
     keys = [F.col(c) for c in group_cols]
     # An explicit partition count keeps the sorted rows spread over at least
     # the shuffle width, however small the data; later per-group writes then
@@ -48,7 +61,7 @@ def number_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequen
                 .sortWithinPartitions(*keys, *order)
                 .withColumn("_task", F.spark_partition_id())
                 .withColumn("_seq", F.monotonically_increasing_id()))
-    ranked = ranked.checkpoint(eager=True)
+    ranked = stored(ranked, "numbered")
     per_task = (ranked.groupBy(*group_cols, "_task")
                       .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")))
     before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(
@@ -87,16 +100,11 @@ def prefix_count(df: DataFrame, order: Sequence[Column], flag: Column,
     Same scheme as ``number_within_groups``: a global range-partitioned sort,
     per-task totals, and offsets from the small table of task totals.
     """
-    from centerline.session import checkpoint_root
-
-    spark = df.sparkSession
-    checkpoint_root(spark)
     parts = shuffle_width(df)
-    ranked = (df.withColumn("_flag", F.when(flag, 1).otherwise(0))
-                .repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                .withColumn("_task", F.spark_partition_id())
-                .withColumn("_seq", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    ranked = stored(df.withColumn("_flag", F.when(flag, 1).otherwise(0))
+                      .repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                      .withColumn("_task", F.spark_partition_id())
+                      .withColumn("_seq", F.monotonically_increasing_id()), "prefix")
     totals = ranked.groupBy("_task").agg(F.sum("_flag").alias("_s"))
     earlier_tasks = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_off", F.coalesce(F.sum("_s").over(earlier_tasks), F.lit(0)))
