@@ -22,9 +22,9 @@ from centerline.operators.ordering import number_within_groups, stored
 
 SEQUENCE = 2048
 #: Lengths are rounded up to a multiple of this many tokens in the program.
-GRAIN = 8
-#: The program ends when its bound shows the patterns to be this close to the best.
-GAP = 0.002
+GRAIN = 16
+#: The program ends when its patterns are proven to be this close to the fewest sequences.
+GAP = 0.005
 
 
 def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:
@@ -60,8 +60,9 @@ def cutting_patterns(demand: dict[int, int], room: int) -> list[tuple[dict[int,
     while True:
         times = np.maximum(np.linalg.solve(columns, need), 0)
         prices = np.linalg.solve(columns.T, np.ones(len(sizes)))
-        entering = best_pattern(np.maximum(prices, 0), sizes, room)
-        if prices @ entering <= 1 + GAP:
+        entering = best_pattern(prices, sizes, room)
+        bound = max(need @ sizes / room, times.sum() / max(prices @ entering, 1))
+        if times.sum() <= (1 + GAP) * bound:
             break
         step = np.linalg.solve(columns, entering)
         ratio = np.where(step > 1e-9, times / np.where(step > 1e-9, step, 1), np.inf)

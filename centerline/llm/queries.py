@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from centerline.llm import encoding, packing
+from centerline.llm import encoding, packing, suffix_array, suffix_tree
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -34,3 +34,15 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's tokens in training sequences of at most 2048."""
     return packing.pack_documents(read(spark, tables, "documents"), tokenizer_file())
+
+
+def suffix_deduplicated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes removed from every document as repeats, and a digest of what remains."""
+    kept = suffix_array.remove_repeats(read(spark, tables, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def first_seen_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Words removed from every document as seen in earlier ones, and a digest of what remains."""
+    kept = suffix_tree.remove_seen_passages(read(spark, tables, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -30,8 +30,8 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list], dict]], fields:
     """``df`` with new columns computed from ``text`` in Python, block by block.
 
     ``make()`` runs once per task and returns a function from a list of texts
-    (None for null) to a dict of lists, one per column named in ``fields``
-    (a DDL string). The text column itself goes unless ``keep_text``.
+    (None for null) to a dict of lists or Arrow arrays, one per column named in
+    ``fields`` (a DDL string). The text column itself goes unless ``keep_text``.
     """
     kept = [f for f in df.schema.fields if keep_text or f.name != text]
     new = _parse_datatype_string(fields).fields
@@ -45,6 +45,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list], dict]], fields:
                 made = function(block.column(text).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [block.column(f.name).cast(target.field(f.name).type) for f in kept]
-                    + [pa.array(made[f.name], target.field(f.name).type) for f in new], schema=target)
+                    + [made[f.name] if isinstance(made[f.name], pa.Array)
+                       else pa.array(made[f.name], target.field(f.name).type) for f in new], schema=target)
 
     return df.mapInArrow(run, schema)
