@@ -10,13 +10,15 @@ leaves a row for every ``width`` / 2 tokens or so instead of one for each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from centerline.llm.texts import blocks
+
 #: Windows of one document looked at together; longer documents are cut into such parts.
 PART = 1 << 19
 COMPARED_AT_ONCE = 50_000
@@ -26,11 +28,11 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 KEY = ("_id", "_copy")
 NO_ID = 2**63 - 1
-STRETCHES = "array<struct<lead: bigint, whole: bigint, start: bigint, windows: int>>"
+STRETCHES = "array<struct<lead: bigint, whole: bigint, start: bigint, windows: int, copies: int>>"
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the code's base and of its inverse modulo 2 ** 64."""
     both = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
@@ -40,7 +42,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(both)
 
 
-def _scramble(code: np.ndarray) -> np.ndarray:
+def scramble(code: np.ndarray) -> np.ndarray:
     code = (code ^ (code >> np.uint64(32))) * _MIX
     return code ^ (code >> np.uint64(29))
 
@@ -59,10 +61,10 @@ def stretches(codes: np.ndarray, width: int, lead: int) -> tuple[np.ndarray, ...
 
 def _part(codes: np.ndarray, first: int, width: int, lead: int) -> tuple[np.ndarray, ...]:
     size = 1 << max(12, int(len(codes)).bit_length())
-    powers, inverse = _powers(size)
+    powers, inverse = powers_of(size)
     before = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * powers[:len(codes)], out=before[1:])
-    leads = _scramble((before[lead:] - before[:-lead]) * inverse[:len(codes) - lead + 1])
+    leads = scramble((before[lead:] - before[:-lead]) * inverse[:len(codes) - lead + 1])
     least = (leads & ~_PLACE) | np.arange(len(leads), dtype=np.uint64)
     span, choices = 1, width - lead + 1
     while span < choices:  # the least code of each window, in doubling steps
@@ -73,17 +75,53 @@ def _part(codes: np.ndarray, first: int, width: int, lead: int) -> tuple[np.ndar
     start = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
     windows = np.diff(np.concatenate([start, [len(anchor)]]))
     end = start + windows + width - 1
-    whole = _scramble((before[end] - before[start]) * inverse[start])
+    whole = scramble((before[end] - before[start]) * inverse[start])
     return leads[anchor[start]].view(np.int64), whole.view(np.int64), start + first, windows
 
 
-def stretch_column(found: list[tuple[np.ndarray, ...]]) -> pa.Array:
-    """The stretches of each text as an Arrow column of type STRETCHES."""
-    offsets = np.concatenate([[0], np.cumsum([len(f[0]) for f in found])]).astype(np.int32)
-    lead, whole, start, windows = (np.concatenate(x) for x in zip(*found))
-    rows = pa.StructArray.from_arrays([pa.array(lead), pa.array(whole), pa.array(start.astype(np.int64)),
-                                       pa.array(windows.astype(np.int32))], ["lead", "whole", "start", "windows"])
-    return pa.ListArray.from_arrays(offsets, rows)
+def stretch_rows(docs: DataFrame, codes: Callable[[str], np.ndarray], width: int, lead: int,
+                 later_only: bool = False) -> DataFrame:
+    """(_id, _copy, found) for each keyed document: its stretches, as an array.
+
+    Equal stretches within a block of texts are combined before anything is
+    shuffled: the first one stands for all (``copies`` of them), the others
+    are known to be repeated (``copies`` 0) and get a leading code of their
+    own, so no leading code gathers a row from each copy of a popular text.
+    With ``later_only`` only stretches of larger ids than the first count as
+    repeated.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch, "text"):
+                found = [stretches(codes(t), width, lead) for t in block.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("_id"), block.column("_copy"),
+                     _combined(found, block.column("_id").to_numpy(), later_only)], [*KEY, "found"])
+
+    return docs.select(*KEY, "text").mapInArrow(run, f"_id bigint, _copy int, found {STRETCHES}")
+
+
+def _combined(found: list[tuple[np.ndarray, ...]], ids: np.ndarray, later_only: bool) -> pa.Array:
+    sizes = [len(f[0]) for f in found]
+    leads, whole, start, windows = (np.concatenate(x) for x in zip(*found))
+    owner = np.repeat(ids, sizes)
+    order = np.lexsort((owner, whole, leads))
+    equal = (leads[order][1:] == leads[order][:-1]) & (whole[order][1:] == whole[order][:-1])
+    begin = np.flatnonzero(np.append(True, ~equal)) if len(order) else np.zeros(0, int)
+    count = np.diff(np.append(begin, len(order)))
+    copies = np.zeros(len(order), np.int32)
+    if later_only:
+        copies[order] = owner[order] == np.repeat(owner[order[begin]], count)
+    else:
+        copies[order[begin]] = count
+    known = copies == 0
+    spread = (whole[known].view(np.uint64) + np.flatnonzero(known).astype(np.uint64)) * _MIX
+    leads = leads.copy()
+    leads[known] = scramble(spread + np.uint64(int(ids.sum()) & (2**63 - 1))).view(np.int64)
+    rows = pa.StructArray.from_arrays(
+        [pa.array(leads), pa.array(whole), pa.array(start.astype(np.int64)), pa.array(windows.astype(np.int32)),
+         pa.array(copies)], ["lead", "whole", "start", "windows", "copies"])
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), rows)
 
 
 def equal_classes(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:

@@ -18,9 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from centerline.llm.anchors import (KEY, STRETCHES, equal_classes, keyed, runs, sorted_groups, stretch_column,
-                                    stretches)
-from centerline.llm.texts import map_texts
+from centerline.llm.anchors import KEY, equal_classes, keyed, runs, sorted_groups, stretch_rows
 from centerline.operators.ordering import stored
 
 #: Bytes from which on a repeated string is removed.
@@ -33,9 +31,8 @@ SORTED_AT_ONCE = 100_000
 _BYTE_CODES = np.random.default_rng(200).integers(0, 1 << 64, 256, np.uint64)
 
 
-def _suffixes(texts: list[str]) -> dict:
-    return {"found": stretch_column([
-        stretches(_BYTE_CODES[np.frombuffer(t.encode(), np.uint8)], WIDTH, LEAD) for t in texts])}
+def _codes(text: str) -> np.ndarray:
+    return _BYTE_CODES[np.frombuffer(text.encode(), np.uint8)]
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,15 +83,15 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(_id, _copy, start, end): the byte ranges of keyed ``docs`` that strings found elsewhere cover."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    suffixes = stored(map_texts(docs.select(*KEY, "text"), lambda: _suffixes, f"found {STRETCHES}"), "suffixes")
+    suffixes = stored(stretch_rows(docs, _codes, WIDTH, LEAD), "suffixes")
     same_lead, same = Window.partitionBy("lead"), Window.partitionBy("lead", "whole")
     ordered = stored(
         suffixes.select(*KEY, F.inline("found")).repartitionByRange(parts, "lead")
-        .withColumn("_equal", F.count(F.lit(1)).over(same))
+        .withColumn("_equal", F.sum("copies").over(same))
         .withColumn("_one", (F.min("whole").over(same_lead) == F.max("whole").over(same_lead)))
         .withColumn("_first", F.row_number().over(same.orderBy(*KEY, "start")) == 1)
-        .where("_equal > 1 or not _one"), "ordered")
-    whole = ordered.where("_equal > 1").select(
+        .where("copies = 0 or _equal > 1 or not _one"), "ordered")
+    whole = ordered.where("copies = 0 or _equal > 1").select(
         *KEY, "start", (F.col("start") + F.col("windows") + WIDTH - 1).alias("end"))
     undecided = (ordered.where("not _one and _first").groupBy(*KEY)
                  .agg(F.collect_list(F.struct("lead", "start", "windows")).alias("open")))

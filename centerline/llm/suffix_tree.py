@@ -19,9 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from centerline.llm.anchors import (KEY, NO_ID, STRETCHES, _powers, _scramble, equal_classes, keyed, runs,
-                                    sorted_groups, stretch_column, stretches)
-from centerline.llm.texts import map_texts
+from centerline.llm.anchors import (KEY, NO_ID, equal_classes, keyed, powers_of, runs, scramble, sorted_groups,
+                                    stretch_rows)
 from centerline.operators.ordering import stored
 
 #: Words of a repeated sequence.
@@ -47,14 +46,10 @@ def word_codes(text: str) -> np.ndarray:
     if not len(raw):
         return np.zeros(0, np.uint64)
     start, end = word_spans(raw)
-    powers, inverse = _powers(1 << max(12, len(raw).bit_length()))
+    powers, inverse = powers_of(1 << max(12, len(raw).bit_length()))
     before = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[raw] * powers[:len(raw)], out=before[1:])
-    return _scramble((before[end] - before[start]) * inverse[start])
-
-
-def _suffixes(texts: list[str]) -> dict:
-    return {"found": stretch_column([stretches(word_codes(t), WIDTH, LEAD) for t in texts])}
+    return scramble((before[end] - before[start]) * inverse[start])
 
 
 def _open_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,16 +105,16 @@ def with_prefixes(suffixes: DataFrame, group: int = GROUP) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(_id, _copy, start, end): the words of keyed ``docs`` in sequences that an earlier document has."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    suffixes = map_texts(docs.select(*KEY, "text"), lambda: _suffixes, f"found {STRETCHES}")
+    suffixes = stretch_rows(docs, word_codes, WIDTH, LEAD, later_only=True)
     same_lead, same = Window.partitionBy("lead"), Window.partitionBy("lead", "whole")
     ordered = stored(
         suffixes.select(*KEY, F.inline("found")).repartition(parts, "lead")
         .withColumn("_earliest", F.min("_id").over(same))
         .withColumn("_one", (F.min("whole").over(same_lead) == F.max("whole").over(same_lead)))
-        .where("_earliest < _id or not _one"), "stretches")
-    whole = ordered.where("_earliest < _id").select(
+        .where("copies = 0 or _earliest < _id or not _one"), "stretches")
+    whole = ordered.where("copies = 0 or _earliest < _id").select(
         *KEY, "start", (F.col("start") + F.col("windows") + WIDTH - 1).alias("end"))
-    undecided = (ordered.where("_earliest = _id").groupBy(*KEY)
+    undecided = (ordered.where("copies > 0 and not _one and _earliest = _id").groupBy(*KEY)
                  .agg(F.collect_list(F.struct("start", "windows")).alias("open")))
     open_suffixes = stored(
         docs.select(*KEY, "text").dropDuplicates(KEY).join(undecided, [*KEY])
