@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from centerline.llm import encoding, packing, suffix_array, suffix_tree
+from centerline.llm import encoding, packing, simhash, suffix_array, suffix_tree
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -46,3 +46,9 @@ def first_seen_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Words removed from every document as seen in earlier ones, and a digest of what remains."""
     kept = suffix_tree.remove_seen_passages(read(spark, tables, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's fingerprint and the smallest document that it is a near copy of."""
+    found = simhash.near_duplicates(read(spark, tables, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
