@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from centerline.llm import encoding, packing, simhash, suffix_array, suffix_tree
+from centerline.llm import encoding, packing, simhash, suffix_array, suffix_tree, toxicity
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -52,3 +52,25 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's fingerprint and the smallest document that it is a near copy of."""
     found = simhash.near_duplicates(read(spark, tables, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+#: From this score on a document counts as toxic.
+TOXIC_FROM = 0.7
+
+
+def held_out() -> Column:
+    """A third of the ids, whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, tables: str) -> toxicity.ToxicityModel:
+    labels = read(spark, tables, "labels").where(~held_out())
+    return toxicity.fit_toxicity(read(spark, tables, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity, by a model of the labels that are not held out."""
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, tables))
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
