@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from centerline.llm import encoding, packing, simhash, suffix_array, suffix_tree, toxicity
+from centerline.llm import encoding, packing, quality, simhash, suffix_array, suffix_tree, toxicity
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -74,3 +74,10 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, tables))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's quality counts and whether it is kept."""
+    judged = quality.judge_quality(read(spark, tables, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
