@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from centerline.llm import encoding, packing, quality, simhash, suffix_array, suffix_tree, toxicity
+from centerline.llm import (conversations, encoding, packing, quality, simhash, suffix_array, suffix_tree, toxicity,
+                            vector_search)
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -81,3 +82,14 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     judged = quality.judge_quality(read(spark, tables, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept")
+
+
+def rendered_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation that is not a snapshot or copy of another, as one text."""
+    return conversations.render_conversations(read(spark, tables, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by exact inner product."""
+    vectors = read(spark, tables, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
