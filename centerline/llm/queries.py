@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from centerline.llm import (conversations, encoding, packing, quality, simhash, suffix_array, suffix_tree, toxicity,
+from centerline.llm import (conversations, encoding, packing, pii, quality, simhash, suffix_array, suffix_tree, toxicity,
                             vector_search)
 
 
@@ -93,3 +93,11 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, by exact inner product."""
     vectors = read(spark, tables, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds personal data, counted by kind."""
+    found = pii.personal_data(read(spark, tables, "documents").select("doc_id", "text"))
+    counts = [F.expr(f"size(filter(base, s -> s.kind = '{k}'))").cast("bigint").alias(f"n_{k}") for k in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        pii.listed(F.concat("base", "more")).alias("spans"))
