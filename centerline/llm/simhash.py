@@ -121,20 +121,31 @@ def linked_prints(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, print, component_id) for every row of ``docs`` (doc_id, text).
+    """(doc_id, copy, print, component, component_id) for every row of ``docs`` (doc_id, text).
 
-    ``print`` is the 64-bit fingerprint as a signed integer, ``component_id``
-    the smallest document id reachable over links, its own included. A null
-    text counts as empty and has the fingerprint 0; null ids are never the
-    smallest; repeated rows are copies. Other columns are not read.
+    ``print`` is the 64-bit fingerprint as a signed integer, ``copy`` a hash of
+    the text, ``component`` a number for the group of linked documents and
+    ``component_id`` its smallest document id. A null text counts as empty
+    and has the fingerprint 0; null ids are never the smallest; repeated rows
+    are copies. Other columns are not read.
     """
     def make():
         return lambda texts: {"print": np.array([fingerprint(t) for t in texts], np.uint64).view(np.int64)}
 
-    prints = stored(map_texts(docs.select("doc_id", "text"), make, "print bigint"), "prints")
+    prints = stored(map_texts(docs.select("doc_id", F.xxhash64("text").alias("copy"), "text"), make, "print bigint"),
+                    "prints")
     first = prints.groupBy("print").agg(F.min("doc_id").alias("_first"))
     labelled = first.join(linked_prints(first.select("print")), "print", "left") \
-        .withColumn("_label", F.coalesce("label", "print"))
-    smallest = labelled.groupBy("_label").agg(F.min("_first").alias("component_id"))
-    return (prints.join(labelled.join(smallest, "_label").select("print", "component_id"), "print")
-            .select("doc_id", "print", "component_id"))
+        .withColumn("component", F.coalesce("label", "print"))
+    smallest = labelled.groupBy("component").agg(F.min("_first").alias("component_id"))
+    return (prints.join(labelled.join(smallest, "component").select("print", "component", "component_id"), "print")
+            .select("doc_id", "copy", "print", "component", "component_id"))
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """One row, of the smallest id, for each group of near-duplicate ``docs``, with all its columns."""
+    ids = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
+    kept = (near_duplicates(docs).groupBy("component").agg(F.min(F.struct(ids.alias("_id"), "copy")).alias("_kept"))
+            .select("_kept._id", F.col("_kept.copy").alias("_copy")))
+    found = docs.withColumn("_id", ids).withColumn("_copy", F.xxhash64("text")).join(kept, ["_id", "_copy"], "left_semi")
+    return found.dropDuplicates(["_id", "_copy"]).select(*docs.columns)

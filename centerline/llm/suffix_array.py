@@ -102,28 +102,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return whole.union(inside)
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, removed, spans = [], [], []
-        for text, found in zip(batch.column("text").to_pylist(), batch.column("found").to_pylist()):
-            raw, out, last, cut, n = text.encode(), [], 0, 0, 0
-            for start, end in sorted((f["start"], f["end"]) for f in found or ()):
-                if start > last or not n:
-                    out.append(raw[last:start])
-                    n += 1
-                    cut += end - start
-                    last = end
-                elif end > last:
-                    cut += end - last
-                    last = end
-            kept.append(b"".join([*out, raw[last:]]))
-            removed.append(cut)
-            spans.append(n)
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i, f in enumerate(batch.schema) if f.name not in ("text", "found")),
-             pa.array(kept, pa.binary()), pa.array([len(k) + r for k, r in zip(kept, removed)], pa.int64()),
-             pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-            [*(f.name for f in batch.schema if f.name not in ("text", "found")), "kept", "n_bytes", "n_removed", "n_spans"])
+def _cut(raw: bytes, found: list[dict]) -> tuple[bytes, int]:
+    """``raw`` without the found ranges, and the number of runs that this removes."""
+    out, last, runs_cut = [], 0, 0
+    for start, end in sorted((f["start"], f["end"]) for f in found):
+        if start > last or not runs_cut:
+            out.append(raw[last:start])
+            runs_cut += 1
+        last = max(last, end)
+    return b"".join([*out, raw[last:]]), runs_cut
+
+
+def _with_spans(docs: DataFrame) -> DataFrame:
+    docs = keyed(docs)
+    spans = repeated_spans(docs).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("_found"))
+    return docs.join(spans, [*KEY], "left").drop(*KEY)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -135,7 +128,35 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     removed runs. Repeated rows are copies of each other; null ids are kept.
     Other columns are not read.
     """
-    docs = keyed(docs.select("doc_id", "text"))
-    spans = repeated_spans(docs).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("found"))
-    joined = docs.join(spans, [*KEY], "left").select("doc_id", "text", "found")
-    return joined.mapInArrow(_remove, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raws = [t.encode() for t in batch.column("text").to_pylist()]
+            cut = [_cut(raw, found or ()) for raw, found in zip(raws, batch.column("_found").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([c[0] for c in cut], pa.binary()),
+                 pa.array([len(raw) for raw in raws], pa.int64()),
+                 pa.array([len(raw) - len(c[0]) for raw, c in zip(raws, cut)], pa.int64()),
+                 pa.array([c[1] for c in cut], pa.int64())], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+
+    return _with_spans(docs.select("doc_id", "text")).select("doc_id", "text", "_found").mapInArrow(
+        run, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns, ``text`` without the repeated passages that ``remove_repeats`` finds.
+
+    A character that a passage cuts through goes as a whole; a null text becomes an empty one.
+    """
+    names = docs.columns
+    joined = _with_spans(docs).select(*names, "_found")
+    place = names.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [_cut(t.encode(), found)[0].decode(errors="ignore") if found else t for t, found in
+                     zip(batch.column("text").to_pylist(), batch.column("_found").to_pylist())]
+            columns = batch.columns[:-1]
+            columns[place] = pa.array(texts, batch.schema.field("text").type)
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return joined.mapInArrow(run, docs.schema)

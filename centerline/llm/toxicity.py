@@ -130,15 +130,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     return ToxicityModel(grams, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1) in place of, or beside, the text.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity",
+                   keep_text: bool = False) -> DataFrame:
+    """``docs`` with the score (0 to 1) as column ``name`` in place of, or beside, the text.
 
     Every row gets a score, from its whole text; null and empty texts have no
-    n-grams and get the model's score for that.
+    n-grams and get the model's score for that. An earlier column of that
+    name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        return lambda texts: {"toxicity": [shared.value.score(t) for t in texts]}
+        return lambda texts: {name: [shared.value.score(t) for t in texts]}
 
-    return map_texts(docs.drop("toxicity"), make, "toxicity double", keep_text=keep_text)
+    return map_texts(docs.drop(name), make, f"{name} double", keep_text=keep_text)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    name = "_score_of_text"
+    return score_toxicity(docs, model, name, keep_text=True).where(F.col(name) < threshold).select(*docs.columns)
