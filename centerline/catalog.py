@@ -39,7 +39,7 @@ JOBS = {
     "review_kpis": reports.review_kpis,
     "export_file_names": reports.export_file_names,
     "center_scorecard": reports.center_scorecard,
-    "center_exports": reports.center_exports,
+    "center_exports": report_run.center_exports,
     "center_dispositions": reports.center_dispositions,
     "batch_history": reports.batch_history,
     "performance_series": reports.performance_series,

@@ -27,9 +27,15 @@ def to_count(c) -> Column:
 
 
 def sum_money(c) -> Column:
-    """Sum of parsed amounts, exact under any partitioning, 0.0 over no rows."""
-    return F.coalesce(
-        F.sum(to_number(c).cast("decimal(38,6)")).cast("double"), F.lit(0.0))
+    """Sum of parsed amounts, 0.0 over no rows.
+
+    Amounts below 1e15 are summed as decimals, exactly under any
+    partitioning; larger ones, which are typing errors, as doubles.
+    """
+    amount = to_number(c)
+    usual = F.abs(amount) < F.lit(1e15)
+    return (F.coalesce(F.sum(F.when(usual, amount).cast("decimal(38,6)")).cast("double"), F.lit(0.0))
+            + F.coalesce(F.sum(F.when(~usual, amount)), F.lit(0.0)))
 
 
 def ratio(part, total) -> Column:

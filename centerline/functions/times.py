@@ -20,7 +20,7 @@ DEFAULT_EXTRA_LAYOUTS = ("MM/dd/yyyy HH:mm",)
 
 _FIELDS = {"yyyy": ("year", r"(\d{4})"), "MM": ("month", r"(\d{2})"),
            "dd": ("day", r"(\d{2})"), "HH": ("hour", r"(\d{2})"),
-           "mm": ("minute", r"(\d{2})"), "ss": ("second", r"(\d{2})")}
+           "mm": ("minute", r"(\d{2})"), "ss": ("second", r"([0-5]\d)")}
 
 
 def _layout_regex(layout: str) -> tuple[str, list[str]]:

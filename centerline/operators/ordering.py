@@ -18,15 +18,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def shuffle_width(df: DataFrame) -> int:
-    """Partitions for a sort or spread of ``df``.
+    """Partitions for a sort or spread of ``df``: the session's shuffle width.
 
-    At least the session's shuffle width, and at least as many partitions as
-    the input already has (a file scan has one per ``maxPartitionBytes`` of
-    data), so partitions stay a bounded size however large the input is.
-    Planning the input's partitions runs no job.
+    ``spark.sql.shuffle.partitions`` is sized to the data of a run; reading it
+    plans nothing and runs no job.
     """
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, df.rdd.getNumPartitions())
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

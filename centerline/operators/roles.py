@@ -8,6 +8,7 @@ alone, so no data is read for it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from centerline.spec import ReportSpec
 
@@ -27,26 +28,19 @@ ROLES = ("identifier", "payable", "amount", "disposition", "duration", "duplicat
 
 
 def find_column(headers: Sequence[str], candidates: Sequence[str]) -> str | None:
-    """The header bound to a role, or None.
+    """The header that suits a role best, or None.
 
-    Headers are compared trimmed and lower-cased. First, each candidate in
-    order is looked up exactly (when several headers are equal to it, the
-    last one wins); failing that, each candidate in order is looked up as a
-    substring (the first header containing it wins).
+    Case and outer white space don't matter. Any header equal to a candidate
+    beats any that only contains one; then earlier candidates come first.
+    Equal headers go to the last of them, containing ones to the first.
     """
-    normalized = [(h, str(h).strip().lower()) for h in headers]
-    exact: dict[str, str] = {}
-    for header, norm in normalized:
-        exact[norm] = header
-    for cand in candidates:
-        if cand.lower() in exact:
-            return exact[cand.lower()]
-    for cand in candidates:
-        needle = cand.lower()
-        for header, norm in normalized:
-            if needle in norm:
-                return header
-    return None
+    wanted = [c.lower() for c in candidates]
+    suited = []
+    for place, header in enumerate(headers):
+        plain = str(header).strip().lower()
+        suited += [(0, rank, -place, header) for rank, c in enumerate(wanted) if plain == c]
+        suited += [(1, rank, place, header) for rank, c in enumerate(wanted) if c in plain]
+    return min(suited)[-1] if suited else None
 
 
 def duplicate_key_column(headers: Sequence[str]) -> str | None:
@@ -74,19 +68,20 @@ def header_roles(headers: Sequence[str], spec: ReportSpec) -> dict[str, str | No
     return roles
 
 
-def dedupe_headers(headers: Sequence[str]) -> list[str]:
-    """Trimmed header names, with repeats renamed ``name_1``, ``name_2``, ..."""
-    seen: dict[str, int] = {}
-    out = []
-    for raw in headers:
-        name = str(raw).strip()
-        if name in seen:
-            seen[name] += 1
-            out.append(f"{name}_{seen[name]}")
-        else:
-            seen[name] = 0
-            out.append(name)
-    return out
+def unique_headers(headers: Sequence[str]) -> list[str]:
+    """Trimmed header names that differ from each other even when case is ignored, as columns must.
+
+    The first header of a name keeps it; each repeat takes the next number
+    that makes a name which no header has.
+    """
+    names = [str(h).strip() for h in headers]
+    present = {n.lower() for n in names}
+    given: set[str] = set()
+    for k, name in enumerate(names):
+        if name.lower() in given:
+            names[k] = next(new for n in count(1) if (new := f"{name}_{n}").lower() not in present | given)
+        given.add(names[k].lower())
+    return names
 
 
 def conform_names(actual: Sequence[str], expected: Sequence[str]) -> dict[str, str | None]:

@@ -35,21 +35,16 @@ from centerline.sources.tables import read_table
 from centerline.sources.uploads import rejected_uploads
 
 MAX_RECORDS_PER_FILE = 1_000_000
-# Rows of one identifier written by one task; a larger identifier is spread
-# over several tasks (several files in its folder).
-WRITE_CHUNK_ROWS = 200_000
 
 
 def spread_for_write(df: DataFrame, key: str, position: str = "position") -> DataFrame:
     """Distribute rows for a write partitioned by ``key``, in ``position`` order.
 
-    Hashing on the key spreads many small identifiers evenly over tasks;
-    adding the row chunk splits an identifier with a large share of the rows
-    across tasks. Each task then writes its folders in position order.
+    Ranges of (key, position) give each task its share of rows. An identifier
+    with many rows is spread over neighboring tasks, whose files, read in the
+    order of their names, still follow ``position``.
     """
-    parts = shuffle_width(df)
-    chunk = F.floor((F.col(position) - 1) / F.lit(WRITE_CHUNK_ROWS))
-    return (df.repartition(parts, F.col(key), chunk)
+    return (df.repartitionByRange(shuffle_width(df), key, position)
               .sortWithinPartitions(key, position))
 
 
@@ -70,8 +65,12 @@ def _headed(df: DataFrame) -> DataFrame:
     return df
 
 
+#: Values are written as they are, padding included.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def _parquet(df: DataFrame, path: str) -> DataFrame:
@@ -97,7 +96,7 @@ def write_extracts(batch: ReportBatch, summary: DataFrame, history: DataFrame,
                            .alias("export"))
     kept = extracts.export_columns(batch.upload_cols, spec, batch.roles, batch.payable_added)
     spread = spread if spread is not None else keyed_rows(batch, summary)
-    leads = _headed(spread.select("export", "Identifier", "position", *kept))
+    leads = _headed(spread.select("export", *kept))
     names = extracts.export_file_names(summary, opts.extension)
     sections = {
         "scorecard": extracts.center_scorecard(summary, spec.name),
@@ -106,8 +105,8 @@ def write_extracts(batch: ReportBatch, summary: DataFrame, history: DataFrame,
     }
     jobs = {"leads": lambda: (
         leads.write.partitionBy("export")
-             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("header", True)
-             .option("escape", '"').csv(os.path.join(run_dir, "extracts", "leads")))}
+             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).options(**CSV_OPTIONS)
+             .csv(os.path.join(run_dir, "extracts", "leads")))}
     for name, table in sections.items():
         # Sections hold a few rows per center: one table each, sorted by
         # extract key, rather than a tiny file per center.
@@ -142,10 +141,11 @@ def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: Da
         "unknown_identifiers": unknown,
         "duplicate_leads": dups,
         "payable_audit": audit,
-        "disposition_summary": dispositions,
         "exceptions": quality.exception_report(summary, batch.enriched),
         "raw_import": batch.raw,
     }
+    if not dispositions.isEmpty():
+        tables["disposition_summary"] = dispositions
     root = os.path.join(run_dir, "review")
     spark = summary.sparkSession
     jobs = {name: (lambda t=table, n=name: t.write.parquet(os.path.join(root, n)))
@@ -155,15 +155,11 @@ def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: Da
     jobs["center_detail"] = lambda: detail.write.partitionBy("export").parquet(detail_path)
     run_concurrently(jobs)
     counts = [spark.read.parquet(os.path.join(root, name)).agg(F.count(F.lit(1)).alias("rows"))
-                   .select(F.lit(name).alias("table_name"), "rows") for name in tables]
-    # center_detail holds every batch row once, so its size is the batch's.
-    counts.append(batch.enriched.agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit("center_detail").alias("table_name"), "rows"))
+                   .select(F.lit(name).alias("table_name"), "rows") for name in [*tables, "center_detail"]]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    # An empty disposition summary is not part of the bundle.
-    return out.where((F.col("table_name") != "disposition_summary") | (F.col("rows") > 0))
+    return out
 
 
 def run_report(spark: SparkSession, base_dir: str, report_key: str,
@@ -243,6 +239,22 @@ def ecp_report_run(spark: SparkSession, base_dir: str, opts: RunOptions | None =
     return run_report(spark, base_dir, "ecp", opts)["summary"]
 
 
+def center_exports(spark: SparkSession, base_dir: str, report_key: str = "cgm",
+                   opts: RunOptions | None = None, run_dir: str | None = None) -> DataFrame:
+    """Write every center's redacted extract and sections; returns the extracts' rows."""
+    opts = opts or RunOptions()
+    run_dir = run_dir or new_run_dir(spark, f"{report_key}_exports")
+    batch = materialize(build_batch(spark, base_dir, report_key), os.path.join(run_dir, "batch"))
+    summary = _parquet(report_summary(batch, opts.cc), os.path.join(run_dir, "summary"))
+    dispositions = summ.disposition_summary(batch.enriched, batch.roles.get("disposition"))
+    history = extracts.batch_history(typed_center_log(read_table(spark, base_dir, "center_logs")), summary,
+                                     batch.spec.name)
+    numbered = extract_rows(batch)
+    write_extracts(batch, summary, history, dispositions, run_dir, opts, keyed_rows(batch, summary, numbered))
+    kept = extracts.export_columns(batch.upload_cols, batch.spec, batch.roles, batch.payable_added)
+    return numbered.select("Identifier", "position", *kept)
+
+
 def admin_review_bundle(spark: SparkSession, base_dir: str, report_key: str = "cgm",
                         opts: RunOptions | None = None) -> DataFrame:
     """Write the reviewer's bundle for one report; one row per table with its row count."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from centerline.functions.text import null_tokens_to_null
 from centerline.operators.ordering import number_within_groups
-from centerline.operators.roles import dedupe_headers
+from centerline.operators.roles import unique_headers
 
 # A value no upload contains, so the reader never turns text into null
 # itself; null tokens are mapped afterwards, exactly as listed.
@@ -48,7 +48,7 @@ def scan_csv(spark: SparkSession, folder: str, pattern: str = "*.csv",
     if len(headers) > 1:
         raise ValueError("files of one batch carry different headers; bind columns per file")
     import csv
-    names = dedupe_headers(next(csv.reader([headers[0]["header"]], delimiter=delimiter)))
+    names = unique_headers(next(csv.reader([headers[0]["header"]], delimiter=delimiter)))
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
     rows = (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("sep", delimiter).option("nullValue", _NO_NULL).option("emptyValue", "")

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from centerline.sources.sinks import path_exists
+
 PROFILE_FIELDS = (
     "CenterName", "Country", "Address", "Phone", "ContactPerson", "CommunicationPreference",
     "TeamEmail", "Campaign", "PaymentSource", "PaymentEmail", "PaymentDetails",
@@ -81,6 +83,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        if name in KNOWN_SCHEMAS and not os.path.exists(path):
+        if name in KNOWN_SCHEMAS and not path_exists(spark, path):
             return spark.createDataFrame([], KNOWN_SCHEMAS[name])
         raise

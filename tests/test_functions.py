@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from centerline.functions import (clean_text, compact_number, export_file_name, percent_label,
+from centerline.functions import (clean_text, compact_number, export_file_name, percent_label, sum_money,
                                   to_count, to_number, to_time, whole_days_between)
-from centerline.operators.roles import duplicate_key_column, find_column
+from centerline.operators.roles import duplicate_key_column, find_column, unique_headers
 
 
 def one(spark, expr, value, schema="v string"):
@@ -84,5 +84,20 @@ def test_find_column_passes():
     assert find_column(["Non Payable Reason", "Is Payable"], ["Payable"]) == "Non Payable Reason"
     assert find_column(["payable ", "Payable"], ["Payable"]) == "Payable"
     assert find_column(["a", "b"], ["Payable"]) is None
+    assert find_column(["Paid Amount", " paidamount "], ["PaidAmount", "Paid Amount"]) == " paidamount "
+    assert find_column(["x sub id", "SubId"], ["Sub Id", "SubId"]) == "SubId"
+
+
+def test_repeated_headers_get_names_of_their_own():
+    assert unique_headers(["a", "a ", "a_1"]) == ["a", "a_2", "a_1"]
+    assert unique_headers(["Name", "name", "NAME", ""]) == ["Name", "name_1", "NAME_2", ""]
+
+
+def test_huge_amounts_and_second_sixty_do_no_harm(spark):
+    df = spark.createDataFrame([("1e40", "2025-01-06 10:00:60"), ("0.1", "2025-01-06 10:00:59"), ("0.2", None)],
+                               "amount string, at string")
+    assert df.agg(sum_money("amount")).first()[0] == 1e40
+    assert df.where("amount <> '1e40'").agg(sum_money("amount")).first()[0] == 0.3
+    assert [r[0] is None for r in df.select(to_time("at")).collect()] == [True, False, True]
     assert duplicate_key_column(["Phone", "Old CallId"]) == "Old CallId"
     assert duplicate_key_column(["x"]) is None
