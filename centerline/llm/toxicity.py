@@ -31,6 +31,8 @@ FEATURES = 2_000
 #: An n-gram counts if its shares among toxic and other texts differ by this many standard errors.
 ERRORS = 6.0
 
+#: Bytes of text whose n-grams are counted at once; each takes some 100 bytes of memory meanwhile.
+COUNTED_BYTES = 1_000_000
 #: Weight of the penalty on the classifier's weights.
 RIDGE = 1e-4
 
@@ -79,7 +81,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     """(gram, toxic, other): in how many texts of ``labelled`` (text, toxic) each n-gram occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", COUNTED_BYTES):
                 toxic = block.column("toxic").to_numpy()
                 each = [np.unique(np.concatenate([np.zeros(0, np.uint64), *ngrams(t)]))
                         for t in block.column("text").to_pylist()]
