@@ -4,8 +4,10 @@
                          [--param name=value ...] [--master local[8]]
 
 Without ``--out`` the first rows are printed. Parameters are passed to the
-job as keyword arguments; ``true``/``false`` become booleans. The output
-path must not exist yet.
+job as keyword arguments, as whole numbers or booleans where it takes these.
+Report runs also take their settings this way, for example
+``--param test_mode=false --param cc=team@example.com``. The output path must
+not exist yet.
 """
 
 from __future__ import annotations
@@ -13,15 +15,34 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from dataclasses import fields
 
 from centerline.catalog import JOBS
+from centerline.plans.report_run import RunOptions
 from centerline.session import build_session
 
 
-def _value(text: str):
-    if text.lower() in ("true", "false"):
+def _value(text: str, kind: str):
+    """``text`` as the type that a parameter's annotation names."""
+    kinds = kind.split(" | ")
+    if "bool" in kinds:
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"{text!r} is neither true nor false")
         return text.lower() == "true"
-    return text
+    return int(text) if "int" in kinds else text
+
+
+def job_arguments(job, params: dict[str, str]) -> dict:
+    """Keyword arguments of ``job`` from named texts; settings of report runs go into ``opts``."""
+    kinds = {name: str(p.annotation) for name, p in list(inspect.signature(job).parameters.items())[2:]}
+    settings = {f.name: str(f.type) for f in fields(RunOptions)} if kinds.pop("opts", None) else {}
+    unknown = sorted(set(params) - set(kinds) - set(settings))
+    if unknown:
+        raise ValueError(f"no parameter(s) {', '.join(unknown)}; there are "
+                         f"{', '.join([*kinds, *settings]) or 'none'}")
+    values = {name: _value(text, (kinds | settings)[name]) for name, text in params.items()}
+    chosen = {name: values.pop(name) for name in set(settings) - set(kinds) if name in values}
+    return values | ({"opts": RunOptions(**chosen)} if chosen else {})
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -38,13 +59,12 @@ def main(argv: list[str] | None = None) -> int:
 
     job = JOBS[args.job]
     params = dict(p.split("=", 1) for p in args.param)
-    accepted = inspect.signature(job).parameters
-    unknown = sorted(set(params) - set(accepted))
-    if unknown:
-        parser.error(f"{args.job} takes no parameter(s) {', '.join(unknown)}; "
-                     f"it takes {', '.join(list(accepted)[2:]) or 'none'}")
+    try:
+        arguments = job_arguments(job, params)
+    except ValueError as error:
+        parser.error(f"{args.job}: {error}")
     spark = build_session(app_name=f"centerline-{args.job}", master=args.master)
-    result = job(spark, args.tables, **{k: _value(v) for k, v in params.items()})
+    result = job(spark, args.tables, **arguments)
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

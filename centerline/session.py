@@ -81,8 +81,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers on every executor.
 
-    Zips the package once per session into the shared checkpoint folder and
-    registers it with ``addPyFile``; Spark copies it to each executor. Needed
+    Zips the package once per session into a file on the driver and registers
+    it with ``addPyFile``; Spark copies it to each executor. Needed
     only by jobs that run Python on executors (pandas UDFs).
     """
     import zipfile
@@ -91,9 +91,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = os.path.join(checkpoint_root(spark), "pyfiles", app)
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "centerline.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="centerline-package-"), "centerline.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, dirs, files in os.walk(package_dir):
             dirs[:] = [d for d in dirs if d != "__pycache__"]

@@ -6,8 +6,11 @@ import inspect
 import os
 import tempfile
 
+import pytest
+
 from centerline.catalog import JOBS
-from centerline.cli import main
+from centerline.cli import job_arguments, main
+from centerline.plans.report_run import RunOptions
 from tests.conftest import data_dir
 
 
@@ -23,3 +26,12 @@ def test_command_line_writes_a_result(spark):
     assert main(["top_centers", "--tables", data_dir("sf0.01"), "--out", out,
                  "--param", "range_name=30 days"]) == 0
     assert spark.read.parquet(out).count() <= 10
+
+
+def test_parameters_take_the_types_that_jobs_expect():
+    assert job_arguments(JOBS["upload_preview"], {"n": "20"}) == {"n": 20}
+    assert job_arguments(JOBS["cgm_report_run"], {"test_mode": "false", "cc": "7"}) == {
+        "opts": RunOptions(test_mode=False, cc="7")}
+    for wrong in ({"test_mode": "maybe"}, {"color": "red"}):
+        with pytest.raises(ValueError):
+            job_arguments(JOBS["cgm_report_run"], wrong)
