@@ -47,5 +47,6 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list], dict]], fields:
                     [block.column(f.name).cast(target.field(f.name).type) for f in kept]
                     + [made[f.name] if isinstance(made[f.name], pa.Array)
                        else pa.array(made[f.name], target.field(f.name).type) for f in new], schema=target)
+        pa.default_memory_pool().release_unused()  # an idle worker would keep it while other stages run
 
     return df.mapInArrow(run, schema)
