@@ -53,18 +53,20 @@ def latest_totals(spark: SparkSession, updates_dir: str, keys: list[str], values
 
 def call_center_totals_stream(spark: SparkSession, base_dir: str,
                               files_per_batch: int | None = None) -> DataFrame:
-    """Per-identifier call totals over streaming call lines of accepted ECP files."""
+    """Call totals per file and identifier over streaming call lines.
+
+    Lines can arrive before their file is listed, so every file is counted;
+    which files are accepted is decided when the totals are read.
+    """
     spec = report_spec("ecp")
     lines = stream_table(spark, base_dir, "call_rows", files_per_batch)
-    files = accepted_files(read_table(spark, base_dir, "upload_files"), spec)
-    lines = lines.join(files, "upload_file", "left_semi")
     lines = lines.dropDuplicates(["upload_file", "line_number"])
     cols = upload_columns(lines)
     cells = lines.select(*[null_tokens_to_null(c).alias(c) for c in cols], "upload_file",
                          "line_number")
     flagged = payable_by_duration(cells, cols, spec)
     flag = payable_flag("Payable")
-    return flagged.groupBy(clean_text("SubId").alias("Identifier")).agg(
+    return flagged.groupBy("upload_file", clean_text("SubId").alias("Identifier")).agg(
         F.count(F.lit(1)).alias("TotalRows"), F.count_if(flag == "Y").alias("PayableY"),
         F.count_if(flag == "N").alias("PayableN"))
 
@@ -95,7 +97,7 @@ def run_to_end(spark: SparkSession, aggregated: DataFrame, run_dir: str, name: s
     return updates
 
 
-CALL_TOTALS_SCHEMA = "Identifier string, TotalRows bigint, PayableY bigint, PayableN bigint"
+CALL_TOTALS_SCHEMA = "upload_file string, Identifier string, TotalRows bigint, PayableY bigint, PayableN bigint"
 ERROR_COUNTS_SCHEMA = "Date date, ErrorType string, Errors bigint, Rows bigint"
 
 
@@ -106,8 +108,11 @@ def streaming_call_center_totals(spark: SparkSession, base_dir: str,
     run_dir = run_dir or new_run_dir(spark, "streaming_call_totals")
     updates = run_to_end(spark, call_center_totals_stream(spark, base_dir, files_per_batch),
                          run_dir, "call_totals")
-    return latest_totals(spark, updates, ["Identifier"], ["TotalRows", "PayableY", "PayableN"],
-                         CALL_TOTALS_SCHEMA)
+    counts = ["TotalRows", "PayableY", "PayableN"]
+    per_file = latest_totals(spark, updates, ["upload_file", "Identifier"], counts, CALL_TOTALS_SCHEMA)
+    files = accepted_files(read_table(spark, base_dir, "upload_files"), report_spec("ecp"))
+    return (per_file.join(files, "upload_file", "left_semi")
+                    .groupBy("Identifier").agg(*[F.sum(c).alias(c) for c in counts]))
 
 
 def streaming_error_counts(spark: SparkSession, base_dir: str, run_dir: str | None = None,

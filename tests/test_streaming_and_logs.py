@@ -56,6 +56,24 @@ def test_call_totals_stream_restart_equals_batch(spark):
     assert_same_rows(result.select("Identifier", "TotalRows", "PayableY", "PayableN"), expected)
 
 
+def test_call_lines_count_once_their_file_is_listed(spark):
+    base, dest = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-")
+    run_dir = tempfile.mkdtemp(prefix="run-")
+    os.symlink(os.path.join(base, "call_rows.parquet"), os.path.join(dest, "call_rows.parquet"))
+    listing = pq.read_table(os.path.join(base, "upload_files.parquet"))
+    folder = os.path.join(dest, "upload_files.parquet")
+    os.makedirs(folder)
+    half = listing.num_rows // 2
+    pq.write_table(listing.slice(0, half), os.path.join(folder, "part-0.parquet"))
+    early = totals.streaming_call_center_totals(spark, dest, run_dir=run_dir).agg(F.sum("TotalRows")).first()[0]
+    pq.write_table(listing.slice(half), os.path.join(folder, "part-1.parquet"))
+    result = totals.streaming_call_center_totals(spark, dest, run_dir=run_dir)
+    expected = reports.report_run_summary(spark, base, "ecp").select(
+        "Identifier", "TotalRows", "PayableY", "PayableN")
+    assert_same_rows(result, expected)
+    assert (early or 0) < expected.agg(F.sum("TotalRows")).first()[0]
+
+
 def test_error_counts_stream_counts_late_rows(spark):
     base, dest = staged_copy(spark, {"error_logs"}, parts=3)
     result = totals.streaming_error_counts(spark, dest, files_per_batch=1)
