@@ -4,9 +4,11 @@ Each text is described by a few counts. Texts beyond the fixed limits fail at
 once. The others are compared within their language and source: the
 minimum-covariance-determinant estimate (the mean and covariance of the half
 of the group that lies closest together) gives each text's Mahalanobis
-distance, and far outliers are rejected. Every concentration step is one
-aggregation: distances are counted in fixed bins together with the sums that
-a mean and covariance need, so a group of any size comes down to a row per bin.
+distance, and far outliers are rejected. Texts of a small group are held
+against the estimate of their whole language, or of all texts. Every
+concentration step is one aggregation: distances are counted in fixed bins
+together with the sums that a mean and covariance need, so a group of any size
+comes down to a row per bin.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ FEATURES = {
 CUTOFF, MEDIAN = 60.0, 4.35
 #: Concentration steps; each lowers the covariance's determinant until it is at rest.
 STEPS = 6
-#: Smaller groups have no reliable estimate and keep all their texts.
+#: Smaller groups have no reliable estimate of their own: the next wider one judges their texts.
 MIN_GROUP = 50
 _BINS_PER_DOUBLING = 8
 COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
@@ -110,19 +112,29 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     Reads doc_id, text, lang and source. A null text has no words and so
     fails; null languages and sources form groups like any other. Repeated
-    rows count as often as they occur.
+    rows count as often as they occur. Every text has a distance, unless no
+    text at all is within the fixed limits.
     """
+    names = [c.split(" ")[0] for c in COUNTS.split(", ")]
+
     def make():
-        names = [c.split(" ")[0] for c in COUNTS.split(", ")]
         return lambda texts: dict(zip(names, zip(*map(text_counts, texts))))
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     counted = stored(
         map_texts(docs.select("doc_id", "text", "lang", "source"), make, COUNTS)
         .withColumn("base_failed", failed).withColumn("group", F.to_json(F.struct("lang", "source")))
+        .withColumn("wider", F.to_json(F.struct("lang"))).withColumn("widest", F.lit("all"))
         .withColumn("x", F.array(*[F.expr(f).cast("double") for f in FEATURES])), "counts")
-    estimates = outlier_estimates(counted.where("not base_failed").select("group", "x"))
-    return (counted.join(estimates, "group", "left")
-            .withColumn("distance", F.when(F.col("size") >= MIN_GROUP, _distance() / F.col("grown")))
+    passed = counted.where("not base_failed")
+    estimates = [outlier_estimates(passed.select("group", "x")),
+                 outlier_estimates(passed.select(F.explode(F.array("wider", "widest")).alias("group"), "x"))]
+    judged = counted
+    for key, found, least in (("group", estimates[0], MIN_GROUP), ("wider", estimates[1], MIN_GROUP),
+                              ("widest", estimates[1], 1)):
+        fit = F.struct("center", "inverse", "grown").alias(f"by_{key}")
+        judged = judged.join(found.where(F.col("size") >= least).select(F.col("group").alias(key), fit), key, "left")
+    return (judged.withColumn("by", F.coalesce("by_group", "by_wider", "by_widest")).select("*", "by.*")
+            .withColumn("distance", _distance() / F.col("grown"))
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) < CUTOFF))
-            .drop("group", "x", "size", "center", "inverse", "grown"))
+            .select("doc_id", "lang", "source", *names, "base_failed", "distance", "kept"))

@@ -61,6 +61,15 @@ def test_far_outliers_go_and_the_ordinary_stay(spark):
     assert all(r.kept == (r.doc_id < 1000) for r in judged)
 
 
+def test_small_groups_are_judged_by_their_language_or_by_all_texts(spark):
+    rng = random.Random(7)
+    rows = [(i, prose(rng, rng.randrange(30, 300)), "en" if i % 10 else f"l{i}", f"s{i % 97}", 0, "", "") for i in range(300)]
+    junk = [(1000 + i, prose(rng, 100).replace(" ", "### "), lang, f"j{i}", 0, "", "")
+            for i, lang in enumerate(("en", "en", None, "l10", "other"))]
+    judged = quality.judge_quality(documents(spark, rows + junk)).collect()
+    assert all(r.distance is not None and r.kept == (r.doc_id < 1000) for r in judged)
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
          "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
          "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
