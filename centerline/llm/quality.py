@@ -35,8 +35,10 @@ FEATURES = {
     "ln(1 + n_dup_lines)": 0.5,
     "sqrt(n_repeat_words / greatest(n_words, 1))": 0.1,
 }
-#: Squared distance from which on a text is an outlier; half of a normal group lies within MEDIAN.
-CUTOFF, MEDIAN = 60.0, 4.35
+#: Squared distance from which on a text is an outlier: the chi-square quantile (5 degrees of freedom, one per feature)
+#: that one in ten million texts of a normal group exceeds. Half of such a group lies within MEDIAN. Groups have longer
+#: tails than normal ones; of the quantiles for 1e-3 to 1e-8, this one gave the fewest wrong verdicts on labelled texts.
+CUTOFF, MEDIAN = 40.9, 4.35
 #: Concentration steps; each lowers the covariance's determinant until it is at rest.
 STEPS = 6
 #: Smaller groups have no reliable estimate of their own: the next wider one judges their texts.

@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter
 
-from centerline.llm import pii, quality, toxicity
+from pyspark.sql import functions as F
+
+from centerline.llm import pii, quality, queries, toxicity
+from tests.conftest import data_dir
 from tests.llm.corpora import both, documents, made_up_rows, prose
 
 
@@ -70,6 +73,14 @@ def test_small_groups_are_judged_by_their_language_or_by_all_texts(spark):
     assert all(r.distance is not None and r.kept == (r.doc_id < 1000) for r in judged)
 
 
+def test_outliers_agree_with_quality_labels_that_set_no_limit(spark):
+    labels = queries.read(spark, data_dir("sf0.1"), "labels").where(queries.held_out()).dropDuplicates(["doc_id"])
+    judged = quality.judge_quality(queries.read(spark, data_dir("sf0.1"), "documents")).where("not base_failed")
+    kept = {r.quality: r.share for r in judged.join(labels, "doc_id").groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] > 0.99 and kept[0] < 0.1
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
          "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
          "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
