@@ -82,25 +82,37 @@ def base_entities(docs: DataFrame) -> DataFrame:
             .drop(*[f"_{k}" for k in KINDS], "_other"))
 
 
-def confident_patterns(found: DataFrame) -> DataFrame:
+def confident_patterns(found: DataFrame, docs: DataFrame) -> DataFrame:
     """(before): the words that reliably precede personal data, by scores spread over the graph.
 
-    A pattern's confidence is the mean score of the distinct entities after
-    it, less for few; an unknown identifier's score is its best pattern's.
+    A pattern's confidence is the score that follows it, divided by all its
+    occurrences in the texts, less for few distinct entities. An unknown
+    identifier's score is that of its best pattern, other than the one judged.
     """
     known = found.select(F.inline("base")).select("before", "value", F.lit(1.0).alias("seed"))
     maybe = found.select(F.inline("others")).select("before", "value", F.lit(0.0).alias("seed"))
-    links = stored(known.union(maybe).where("before <> ''").groupBy("before", "value")
-                   .agg(F.max("seed").alias("seed")), "links")
+    links = known.union(maybe).where("before <> ''").groupBy("before", "value").agg(
+        F.max("seed").alias("seed"), F.count(F.lit(1)).alias("times"))
+    words = (docs.select(F.explode(F.split(F.lower("text"), r"[\s\"'=:(]+")).alias("before"))
+             .where(F.char_length("before").between(1, 40)).groupBy("before").agg(F.count(F.lit(1)).alias("everywhere")))
+    links = stored(links, "links")
+    everywhere = stored(words.join(links.select("before").distinct(), "before", "left_semi"), "words")
     scored = links.withColumn("score", F.col("seed"))
     for step in range(ROUNDS):
         patterns = scored.groupBy("before").agg(
-            (F.sum("score") / (F.count(F.lit(1)) + DOUBT)).alias("_sure")).withColumn(
-            "sure", F.when(F.col("before").isin(*TELLING), 1.0).otherwise(F.col("_sure"))).drop("_sure")
+            F.sum(F.col("score") * F.col("times")).alias("_score"), F.sum("times").alias("_times"),
+            F.count_if(F.col("score") > 0).alias("_distinct")).join(everywhere, "before", "left").select(
+            "before", F.when(F.col("before").isin(*TELLING), 1.0).otherwise(
+                F.col("_score") / F.greatest("_times", "everywhere") * F.col("_distinct") / (F.col("_distinct") + DOUBT)
+            ).alias("sure"))
         if step < ROUNDS - 1:
-            values = links.join(patterns, "before").groupBy("value").agg(
-                F.greatest(F.max("seed"), F.max("sure")).alias("score"))
-            scored = stored(links.join(values, "value"), "scores")
+            rated = links.join(patterns, "before")
+            best = rated.groupBy("value").agg(F.max(F.struct("sure", "before")).alias("best"))
+            rated = stored(rated.join(best, "value"), "rated")
+            second = rated.where(F.col("before") != F.col("best.before")).groupBy("value").agg(F.max("sure").alias("second"))
+            other = F.when(F.col("before") == F.col("best.before"), F.coalesce("second", F.lit(0.0))).otherwise(F.col("best.sure"))
+            scored = stored(rated.join(second, "value", "left").select(
+                "before", "value", "times", F.greatest("seed", other).alias("score")), "scores")
     return patterns.where(F.col("sure") >= CONFIDENT).select("before")
 
 
@@ -112,7 +124,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     and empty texts have none; repeated rows are treated alike.
     """
     found = stored(base_entities(docs).drop("text").withColumn("_row", F.monotonically_increasing_id()), "entities")
-    discovered = (found.select("_row", F.inline("others")).join(confident_patterns(found), "before")
+    discovered = (found.select("_row", F.inline("others")).join(confident_patterns(found, docs), "before")
                   .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct(
                       "start", "end", "value", F.lit("id").alias("kind")))).alias("more")))
     plain = "array<struct<start: int, end: int, value: string, kind: string>>"

@@ -119,3 +119,11 @@ def test_context_discovers_identifiers_and_redaction_replaces_them(spark):
     assert out.columns == docs.columns and out.count() == len(rows) + 1
     assert got[0] == "contact <email> or so" and got[40] == "please contact <id> today"
     assert got[41] == texts[41] and got[42] is None and got[43] == "" and got[44] == "<email>"
+
+
+def test_frequent_words_before_some_personal_data_announce_nothing(spark):
+    # Addresses and numbers are made up for the test.
+    texts = [f"the me{k}@mail.example is the best of the rest" for k in range(40)]
+    texts += [f"the code AB{k}2345678 and near CD{k}2345678" for k in range(40)] + ["the 20241231 edition"]
+    found = pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert all(len(r.base) == (r.doc_id < 40) and not r.more for r in found.collect())
