@@ -23,8 +23,13 @@ KINDS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: What may be an identifier: letters and digits in one run, of 8 or more, from 4 digits on.
-CANDIDATE = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]{6,}+"
+#: What may be an identifier, with 6 letters and digits at least and a digit among them: an account number in groups of
+#: four (IBAN), digits in blocks, or one word with inner hyphens and underscores.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][_-])(?:"
+    r"[A-Za-z]{2}[0-9]{2}(?:(?: [A-Z]{4}){0,2} (?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){2,8}+(?: (?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?+(?![A-Za-z0-9])"
+    r"|[0-9](?:[ -]?[0-9]){5,}+(?![_-]?[A-Za-z0-9])"
+    r"|(?=[A-Za-z]*+(?:[_-][A-Za-z]++)*+[_-]?[0-9])[A-Za-z0-9](?:[_-]?[A-Za-z0-9]){5,}+)")
 #: Words that announce an identifier by themselves.
 TELLING = ("token", "password", "passwd", "secret", "api_key", "apikey", "ssn", "passport", "account", "iban")
 ROUNDS = 3
@@ -73,12 +78,11 @@ def base_entities(docs: DataFrame) -> DataFrame:
     empty = F.array().cast(_SPAN)
     found = docs.select("*", *[F.when(hints.get(k, text.rlike("[0-9]{1}")), find_all(text, p)).otherwise(empty).alias(f"_{k}")
                                for k, p in KINDS.items()],
-                        F.when(text.rlike("[0-9][A-Za-z0-9]{6}"), find_all(text, CANDIDATE)).otherwise(empty).alias("_other"))
+                        F.when(text.rlike("[0-9]"), find_all(text, CANDIDATE)).otherwise(empty).alias("_other"))
     base = F.concat(*map(_valid_spans, KINDS))
     found = found.withColumn("base", base)
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    digits = lambda s: F.char_length(F.regexp_replace(s["value"], "[^0-9]", "")) >= 4
-    return (found.withColumn("others", F.filter("_other", lambda s: digits(s) & apart(s)))
+    return (found.withColumn("others", F.filter("_other", apart))
             .drop(*[f"_{k}" for k in KINDS], "_other"))
 
 

@@ -127,3 +127,16 @@ def test_frequent_words_before_some_personal_data_announce_nothing(spark):
     texts += [f"the code AB{k}2345678 and near CD{k}2345678" for k in range(40)] + ["the 20241231 edition"]
     found = pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
     assert all(len(r.base) == (r.doc_id < 40) and not r.more for r in found.collect())
+
+
+def test_every_announced_kind_of_identifier_is_found_whole(spark):
+    # Numbers and passwords are made up for the test.
+    cases = {"ssn": "123-45-6789", "iban": "DE89 3704 0044 0532 0130 00", "IBAN:": "GB29 NWBK 6016 1331 9268 19",
+             "password": "hunter2", "passwd =": "blue_42-sky", "passport": "AB123456", "account": "1234 5678 90",
+             "secret": "1b4e28ba-2fa1-11d2-883f-0016d3cca427", "api_key=": "sk_live_a1b2c3", "apikey": "a1b2c3d4",
+             "token": "f81d4fae-7dec-11d0-a765-00a0c91e6bf6"}
+    texts = [f"my {word} {value} with the rest" for word, value in cases.items()]
+    texts += ["a-" * 10000 + "b", "a1-" * 10000, "1 " * 3, "AB12 " * 5000, "password well-known to all"]
+    found = pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    got = {r.doc_id: [s.value for s in r.more] for r in found}
+    assert [got[k] for k in range(len(texts))] == [[v] for v in cases.values()] + [[]] * 5
