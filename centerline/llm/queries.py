@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from centerline.llm import (conversations, encoding, packing, pii, quality, simhash, suffix_array, suffix_tree, toxicity,
-                            vector_search)
+from centerline.llm import (byte_bpe, conversations, encoding, hard_negatives, packing, pii, quality, simhash,
+                            suffix_array, suffix_tree, toxicity, vector_search, whitening)
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -32,6 +32,16 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def byte_encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Token counts and digests of every document's byte-level ids and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_bytes(read(spark, tables, "documents"), ranks)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's tokens in training sequences of at most 2048."""
     return packing.pack_documents(read(spark, tables, "documents"), tokenizer_file())
@@ -95,6 +105,18 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def mined_hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with every seventh label moved on to the next class."""
+    vectors = read(spark, tables, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector on its four strongest components, each scaled to unit variance."""
+    return whitening.whiten(read(spark, tables, "embeddings"))
+
+
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Where every document holds personal data, counted by kind."""
     found = pii.personal_data(read(spark, tables, "documents").select("doc_id", "text"))
