@@ -1,7 +1,9 @@
 """Toxicity, quality and personal data. Insults and identifiers here are made up for the tests."""
 
+import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -140,3 +142,24 @@ def test_every_announced_kind_of_identifier_is_found_whole(spark):
     found = pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
     got = {r.doc_id: [s.value for s in r.more] for r in found}
     assert [got[k] for k in range(len(texts))] == [[v] for v in cases.values()] + [[]] * 5
+
+
+def test_patterns_of_one_or_two_words_are_learned_without_any_telling_word(spark):
+    # Names, addresses and numbers are made up for the test.
+    texts = [f"write to box me{k}@mail.example or" for k in range(30)] + [f"the box {k} of to do" for k in range(60)]
+    texts += [f'badge = "{hashlib.sha1(bytes([k])).hexdigest()}" was issued' for k in range(1, 30)]
+    texts += ["write to box QX77-1234 or", "his badge = ZK-9911-22 is", "the box QX77-1234 of"]
+    found = pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), telling=())
+    got = {r.doc_id: [s.value for s in r.more] for r in found.collect()}
+    assert [got[len(texts) - k] for k in (3, 2, 1)] == [["QX77-1234"], ["ZK-9911-22"], []]
+    assert all(len(got[k]) == 1 for k in range(90, 119))
+
+
+def test_a_text_full_of_addresses_takes_little_time(spark):
+    # Addresses are made up for the test.
+    text = " ".join(f"u{k}@a.example +1 (555) 010-{k % 9000 + 1000} " for k in range(50_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    start = time.time()
+    row, = pii.redact(docs).collect()
+    assert time.time() - start < 90
+    assert row.text == "<email> <phone>  " * 49_999 + "<email> <phone> "
