@@ -40,6 +40,7 @@ JOBS = {
     "export_file_names": reports.export_file_names,
     "center_scorecard": reports.center_scorecard,
     "center_exports": report_run.center_exports,
+    "extract_sizes": report_run.extract_sizes,
     "center_dispositions": reports.center_dispositions,
     "batch_history": reports.batch_history,
     "performance_series": reports.performance_series,

@@ -12,6 +12,9 @@ Layout of a run folder:
   identifiers with the same file name never share a folder).
 - ``review/<table>``: the reviewer's bundle, including unredacted detail
   partitioned by identifier.
+
+The files of centers are written in one pass over the numbered rows, and their
+rows and bytes are known from that pass (``sources/group_files.py``).
 - ``outbox``: one prepared message per center, or why it is skipped.
 """
 
@@ -19,9 +22,9 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from centerline.operators import delivery, extracts, quality, summary as summ
 from centerline.operators.payable import WRITTEN_HEADERS
@@ -30,23 +33,11 @@ from centerline.plans.concurrency import run_concurrently
 from centerline.plans.report_batch import ReportBatch, build_batch, materialize
 from centerline.plans.reports import DEFAULT_AS_OF, extract_rows, report_summary, seconds_label
 from centerline.session import new_run_dir
+from centerline.sources.group_files import Output, write_groups
 from centerline.sources.logs import typed_center_log
 from centerline.sources.tables import read_table
 from centerline.sources.uploads import rejected_uploads
-
-MAX_RECORDS_PER_FILE = 1_000_000
-
-
-def spread_for_write(df: DataFrame, key: str, position: str = "position") -> DataFrame:
-    """Distribute rows for a write partitioned by ``key``, in ``position`` order.
-
-    Ranges of (key, position) give each task its share of rows. An identifier
-    with many rows is spread over neighboring tasks, whose files, read in the
-    order of their names, still follow ``position``.
-    """
-    return (df.repartitionByRange(shuffle_width(df), key, position)
-              .sortWithinPartitions(key, position))
-
+from centerline.spec import REPORT_KEYS
 
 @dataclass
 class RunOptions:
@@ -57,14 +48,6 @@ class RunOptions:
     extension: str = "xlsx"
 
 
-def _headed(df: DataFrame) -> DataFrame:
-    """Rename internal column names to the headers written files carry."""
-    for internal, header in WRITTEN_HEADERS.items():
-        if internal in df.columns:
-            df = df.withColumnRenamed(internal, header)
-    return df
-
-
 #: Values are written as they are, padding included.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -78,49 +61,45 @@ def _parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def keyed_rows(batch: ReportBatch, summary: DataFrame,
-               numbered: DataFrame | None = None) -> DataFrame:
-    """Numbered batch rows with their extract key, spread for per-identifier writes."""
-    keyed = summary.select("Identifier", extracts.export_key("CenterName", "Identifier")
-                           .alias("export"))
-    numbered = numbered if numbered is not None else extract_rows(batch)
-    return spread_for_write(numbered.join(keyed, "Identifier"), "export")
+#: Outputs with files per center.
+LEADS, DETAIL = "leads", "center_detail"
 
 
-def write_extracts(batch: ReportBatch, summary: DataFrame, history: DataFrame,
-                   dispositions: DataFrame, run_dir: str, opts: RunOptions,
-                   spread: DataFrame | None = None) -> None:
-    """Write each identifier's extract sections apart, rows in position order."""
-    spec = batch.spec
-    keyed = summary.select("Identifier", extracts.export_key("CenterName", "Identifier")
-                           .alias("export"))
-    kept = extracts.export_columns(batch.upload_cols, spec, batch.roles, batch.payable_added)
-    spread = spread if spread is not None else keyed_rows(batch, summary)
-    leads = _headed(spread.select("export", *kept))
-    names = extracts.export_file_names(summary, opts.extension)
+def write_center_rows(batch: ReportBatch, numbered: DataFrame, run_dir: str, outputs: tuple[str, ...]) -> DataFrame:
+    """Write each identifier's rows in position order: redacted for the center, whole for reviewers, or both."""
+    kept = extracts.export_columns(batch.upload_cols, batch.spec, batch.roles, batch.payable_added)
+    keyed = numbered.withColumn("export", extracts.export_key("FinalCenterName", "Identifier"))
+    places = {LEADS: Output(os.path.join(run_dir, "extracts", LEADS), {c: WRITTEN_HEADERS.get(c, c) for c in kept}),
+              DETAIL: Output(os.path.join(run_dir, "review", DETAIL), {c: c for c in numbered.columns}, "parquet")}
+    return write_groups(keyed, {name: places[name] for name in outputs})
+
+
+def write_extract_sections(batch: ReportBatch, summary: DataFrame, history: DataFrame, dispositions: DataFrame,
+                           run_dir: str, opts: RunOptions) -> DataFrame:
+    """Write the sections that go with each identifier's rows; one row per file."""
+    name = batch.spec.name
     sections = {
-        "scorecard": extracts.center_scorecard(summary, spec.name),
-        "performance": extracts.performance_series(history, summary, spec.name, opts.as_of[:10]),
-        "dispositions": extracts.center_dispositions(dispositions, names),
+        "scorecard": extracts.center_scorecard(summary, name),
+        "performance": extracts.performance_series(history, summary, name, opts.as_of[:10]),
+        "dispositions": extracts.center_dispositions(
+            dispositions, extracts.export_file_names(summary, opts.extension)).withColumn(
+            "position", F.row_number().over(Window.partitionBy("Identifier").orderBy("Disposition")).cast("bigint")),
     }
-    jobs = {"leads": lambda: (
-        leads.write.partitionBy("export")
-             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).options(**CSV_OPTIONS)
-             .csv(os.path.join(run_dir, "extracts", "leads")))}
-    for name, table in sections.items():
-        # Sections hold a few rows per center: one table each, sorted by
-        # extract key, rather than a tiny file per center.
-        out = table.join(keyed, "Identifier")
-        order = "position" if "position" in out.columns else "Disposition"
-        jobs[name] = (lambda out=out, order=order, name=name: out.orderBy("export", order)
-                      .write.parquet(os.path.join(run_dir, "extracts", name)))
-    run_concurrently(jobs)
+    keyed = summary.select("Identifier", extracts.export_key("CenterName", "Identifier").alias("export"))
+    files: dict[str, DataFrame] = {}
+
+    def write(section: str, table: DataFrame) -> None:
+        shown = {c: c for c in table.columns if c not in ("Identifier", "position")}
+        rows = table.join(keyed, "Identifier").repartition(shuffle_width(table), "export")
+        files[section] = write_groups(rows, {section: Output(os.path.join(run_dir, "extracts", section), shown)})
+
+    run_concurrently({section: lambda s=section, t=table: write(s, t) for section, table in sections.items()})
+    return reduce(DataFrame.unionByName, files.values())
 
 
 def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: DataFrame,
-                        run_dir: str, opts: RunOptions,
-                        spread: DataFrame | None = None) -> DataFrame:
-    """Write the reviewer's tables; returns one row per table with its row count."""
+                        run_dir: str, opts: RunOptions) -> DataFrame:
+    """Write the reviewer's tables but for the detail per center; one row per table with its row count."""
     spec = batch.spec
     unknown = quality.unknown_identifier_rows(batch.enriched, batch.row_key, batch.roles["identifier"])
     dups = quality.duplicate_leads(batch.raw, batch.roles.get("duplicate_key"), batch.row_key)
@@ -131,7 +110,6 @@ def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: Da
                                   "Identifier_normalized", "FinalCenterName",
                                   F.col(batch.payable_column).alias("Payable"),
                                   "PayableAuditReason", seconds.alias("PayableDurationSeconds"))
-    detail = spread if spread is not None else keyed_rows(batch, summary)
     tables = {
         "review_kpis": quality.review_kpis(spec.name, seconds_label(opts.as_of), summary, unknown,
                                            dups),
@@ -150,16 +128,16 @@ def write_review_bundle(batch: ReportBatch, summary: DataFrame, dispositions: Da
     spark = summary.sparkSession
     jobs = {name: (lambda t=table, n=name: t.write.parquet(os.path.join(root, n)))
             for name, table in tables.items()}
-    detail_path = os.path.join(root, "center_detail")
-    # Partitioned by the identifier's extract key: one folder per identifier.
-    jobs["center_detail"] = lambda: detail.write.partitionBy("export").parquet(detail_path)
     run_concurrently(jobs)
     counts = [spark.read.parquet(os.path.join(root, name)).agg(F.count(F.lit(1)).alias("rows"))
-                   .select(F.lit(name).alias("table_name"), "rows") for name in [*tables, "center_detail"]]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+                   .select(F.lit(name).alias("table_name"), "rows") for name in tables]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _with_detail(bundle: DataFrame, files: DataFrame) -> DataFrame:
+    """The bundle's row counts with those of the detail per center."""
+    detail = files.where(F.col("output") == DETAIL).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+    return bundle.unionByName(detail.select(F.lit(DETAIL).alias("table_name"), "rows"))
 
 
 def run_report(spark: SparkSession, base_dir: str, report_key: str,
@@ -191,36 +169,29 @@ def run_report(spark: SparkSession, base_dir: str, report_key: str,
     summary = spark.read.parquet(os.path.join(run_dir, "summary"))
     dispositions = spark.read.parquet(os.path.join(run_dir, "dispositions"))
     numbered = numbered_holder["df"]
-    # Both per-identifier outputs (redacted extracts, unredacted review
-    # detail) are written from one shuffle of the numbered rows.
-    spread = keyed_rows(batch, summary, numbered).persist(StorageLevel.MEMORY_AND_DISK)
     log = typed_center_log(read_table(spark, base_dir, "center_logs"))
     history = extracts.batch_history(log, summary, spec.name)
     manifest = delivery.delivery_manifest(summary, opts.cc, opts.extension)
     outbox_path = os.path.join(run_dir, "outbox")
     has_dispositions = not dispositions.isEmpty()
-    bundle_holder = {}
+    made = {}
     jobs = {
         "center_summary_csv": lambda: _csv(summ.ordered_summary(summary),
                                            os.path.join(run_dir, "center_summary.csv")),
-        "extracts": lambda: write_extracts(batch, summary, history, dispositions, run_dir, opts,
-                                           spread),
-        "review": lambda: bundle_holder.setdefault("df", write_review_bundle(
-            batch, summary, dispositions, run_dir, opts, spread)),
+        "center_rows": lambda: made.setdefault("rows", write_center_rows(batch, numbered, run_dir, (LEADS, DETAIL))),
+        "sections": lambda: made.setdefault("sections", write_extract_sections(
+            batch, summary, history, dispositions, run_dir, opts)),
+        "review": lambda: made.setdefault("bundle", write_review_bundle(batch, summary, dispositions, run_dir, opts)),
         "outbox": lambda: delivery.outbox(manifest, spec.name, opts.test_mode,
                                           opts.test_email).write.parquet(outbox_path),
     }
     if has_dispositions:
         jobs["disposition_csv"] = lambda: _csv(dispositions.orderBy("Identifier", "Disposition"),
                                                os.path.join(run_dir, "disposition_summary.csv"))
-    try:
-        run_concurrently(jobs)
-    finally:
-        spread.unpersist()
-    bundle = bundle_holder["df"]
+    run_concurrently(jobs)
     outbox = spark.read.parquet(outbox_path)
-    return {"summary": summary, "bundle": bundle, "outbox": outbox, "batch": batch.enriched,
-            "run_dir": run_dir}
+    return {"summary": summary, "bundle": _with_detail(made["bundle"], made["rows"]), "outbox": outbox,
+            "batch": batch.enriched, "files": made["rows"].unionByName(made["sections"]), "run_dir": run_dir}
 
 
 def cgm_report_run(spark: SparkSession, base_dir: str, opts: RunOptions | None = None) -> DataFrame:
@@ -239,22 +210,45 @@ def ecp_report_run(spark: SparkSession, base_dir: str, opts: RunOptions | None =
     return run_report(spark, base_dir, "ecp", opts)["summary"]
 
 
-def center_exports(spark: SparkSession, base_dir: str, report_key: str = "cgm",
-                   opts: RunOptions | None = None, run_dir: str | None = None) -> DataFrame:
-    """Write every center's redacted extract and sections; returns the extracts' rows."""
-    opts = opts or RunOptions()
-    run_dir = run_dir or new_run_dir(spark, f"{report_key}_exports")
+def write_extracts(spark: SparkSession, base_dir: str, report_key: str, opts: RunOptions,
+                   run_dir: str) -> tuple[ReportBatch, DataFrame, DataFrame]:
+    """Write every center's redacted extract and sections; returns the batch, its numbered rows and the files."""
     batch = materialize(build_batch(spark, base_dir, report_key), os.path.join(run_dir, "batch"))
     summary = _parquet(report_summary(batch, opts.cc), os.path.join(run_dir, "summary"))
     dispositions = summ.disposition_summary(batch.enriched, batch.roles.get("disposition"))
     history = extracts.batch_history(typed_center_log(read_table(spark, base_dir, "center_logs")), summary,
                                      batch.spec.name)
     numbered = extract_rows(batch)
-    write_extracts(batch, summary, history, dispositions, run_dir, opts, keyed_rows(batch, summary, numbered))
+    files = write_center_rows(batch, numbered, run_dir, (LEADS,)).unionByName(
+        write_extract_sections(batch, summary, history, dispositions, run_dir, opts))
+    return batch, numbered, files
+
+
+def center_exports(spark: SparkSession, base_dir: str, report_key: str = "cgm",
+                   opts: RunOptions | None = None, run_dir: str | None = None) -> DataFrame:
+    """Write every center's redacted extract and sections; returns the extracts' rows."""
+    run_dir = run_dir or new_run_dir(spark, f"{report_key}_exports")
+    batch, numbered, _ = write_extracts(spark, base_dir, report_key, opts or RunOptions(), run_dir)
     kept = extracts.export_columns(batch.upload_cols, batch.spec, batch.roles, batch.payable_added)
     return numbered.select("Identifier", "position", *kept)
 
 
+def extract_sizes(spark: SparkSession, base_dir: str, opts: RunOptions | None = None,
+                  run_dir: str | None = None) -> DataFrame:
+    """Write the extracts of all reports; rows and bytes of each, to see which fit into a message.
+
+    ``rows`` counts leads or calls, ``bytes`` everything written for the extract,
+    its sections included.
+    """
+    run_dir = run_dir or new_run_dir(spark, "extract_sizes")
+    sizes = []
+    for key in REPORT_KEYS:
+        _, _, files = write_extracts(spark, base_dir, key, opts or RunOptions(), os.path.join(run_dir, key))
+        sizes.append(files.groupBy(F.lit(key).alias("report_key"), "Identifier").agg(
+            F.sum(F.when(F.col("output") == LEADS, F.col("rows")).otherwise(0)).alias("rows"), F.sum("bytes").alias("bytes")))
+    return reduce(DataFrame.unionByName, sizes)
+
+
 def admin_review_bundle(spark: SparkSession, base_dir: str, report_key: str = "cgm",
                         opts: RunOptions | None = None) -> DataFrame:
     """Write the reviewer's bundle for one report; one row per table with its row count."""
@@ -263,4 +257,5 @@ def admin_review_bundle(spark: SparkSession, base_dir: str, report_key: str = "c
     batch = materialize(build_batch(spark, base_dir, report_key), os.path.join(run_dir, "batch"))
     summary = _parquet(report_summary(batch, opts.cc), os.path.join(run_dir, "summary"))
     dispositions = summ.disposition_summary(batch.enriched, batch.roles.get("disposition"))
-    return write_review_bundle(batch, summary, dispositions, run_dir, opts)
+    bundle = write_review_bundle(batch, summary, dispositions, run_dir, opts)
+    return _with_detail(bundle, write_center_rows(batch, extract_rows(batch), run_dir, (DETAIL,)))

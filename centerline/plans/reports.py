@@ -283,15 +283,3 @@ def extract_rows(batch: ReportBatch) -> DataFrame:
                                           batch.roles.get("duration"), batch.row_key)
     return number_within_groups(batch.enriched.withColumn("Identifier", F.col("Identifier_normalized")),
                                 ["Identifier"], order)
-
-
-def center_exports(spark: SparkSession, base_dir: str, report_key: str = "cgm") -> DataFrame:
-    """Every batch row in its center's redacted extract, numbered payables first."""
-    b = build_batch(spark, base_dir, report_key)
-    kept = extracts.export_columns(b.upload_cols, b.spec, b.roles, b.payable_added)
-    numbered = extract_rows(b)
-    return numbered.select("Identifier", "position", *[F.col(c) for c in kept])
-
-
-def clean_identifier(c):
-    return clean_text(c)

@@ -2,6 +2,7 @@
 
 import csv
 import glob
+import hashlib
 import os
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from centerline.operators import extracts
 from centerline.plans import report_run
 from centerline.plans.report_batch import build_batch
-from centerline.plans.reports import extract_rows
+from centerline.plans.reports import extract_rows, report_run_summary
+from centerline.sources.group_files import Output, write_groups
 from tests.conftest import data_dir
 
 
@@ -44,10 +46,33 @@ def test_written_extracts_hold_kept_columns_in_order_as_read(spark, tmp_path, re
 
 def test_large_extracts_stay_in_order_over_several_files(spark, tmp_path):
     rows = spark.range(5000).select(F.when(F.col("id") % 10 < 8, "hot").otherwise("cold").alias("export"),
-                                    F.col("id").alias("position"), F.lit(" padded ").alias("text"))
-    report_run.spread_for_write(rows, "export").write.partitionBy("export").options(
-        **report_run.CSV_OPTIONS).csv(str(tmp_path / "out"))
+                                    F.col("id").alias("position"), F.lit(" padded ").alias("text"), F.lit("x").alias("Identifier"))
+    files = write_groups(rows.repartitionByRange(6, "export", "position"),
+                         {"all": Output(str(tmp_path / "out"), {"position": "position", "text": "The text"})})
     assert len(glob.glob(str(tmp_path / "out" / "export=hot" / "part-*"))) > 1
-    _, hot = read_files(str(tmp_path / "out" / "export=hot"))
+    header, hot = read_files(str(tmp_path / "out" / "export=hot"))
+    assert header == ["position", "The text"]
     assert [int(r[0]) for r in hot] == [i for i in range(5000) if i % 10 < 8]
     assert {r[1] for r in hot} == {" padded "}
+    assert {r.file: r.bytes for r in files.collect()} == {
+        f: os.path.getsize(f) for f in glob.glob(str(tmp_path / "out" / "*" / "*"))}
+
+
+def test_sizes_are_those_of_all_files_written_for_a_center(spark, tmp_path):
+    base = data_dir("sf0.001")
+    sizes = report_run.extract_sizes(spark, base, run_dir=str(tmp_path)).collect()
+    written = {}
+    for path in glob.glob(str(tmp_path / "*" / "extracts" / "*" / "*" / "*")):
+        parts = os.path.relpath(path, tmp_path).split(os.sep)
+        key = parts[0], parts[3].rsplit("-", 1)[1]
+        written[key] = written.get(key, 0) + os.path.getsize(path)
+    assert {(r.report_key, hashlib.sha256(r.Identifier.encode()).hexdigest()): r.bytes for r in sizes} == written
+    for key in ("cgm", "ecp", "medadv"):
+        summary = report_run_summary(spark, base, key).collect()
+        assert {r.Identifier: r.rows for r in sizes if r.report_key == key} == {r.Identifier: r.TotalRows for r in summary}
+
+
+def test_folder_names_of_long_center_names_fit_into_255_bytes(spark):
+    row = spark.range(1).select(extracts.export_key(F.lit("中心 " * 100), F.lit("A1")).alias("a"),
+                                extracts.export_key(F.lit("中心 " * 100), F.lit("A2")).alias("b")).first()
+    assert row.a != row.b and len(f"export={row.a}".encode()) <= 255
