@@ -8,7 +8,7 @@ landing folder itself.
 
 from __future__ import annotations
 
-from centerline.plans import (centers, dashboard, directory, ingest, insights, logging_jobs,
+from centerline.plans import (centers, dashboard, directory, ingest, insights, landing, logging_jobs,
                               report_run, reports, uploads)
 from centerline.sources.csv_files import scan_csv
 from centerline.sources.workbooks import decode_workbooks, workbook_rows
@@ -41,6 +41,7 @@ JOBS = {
     "center_scorecard": reports.center_scorecard,
     "center_exports": report_run.center_exports,
     "extract_sizes": report_run.extract_sizes,
+    "landing_folder_reports": landing.landing_folder_reports,
     "center_dispositions": reports.center_dispositions,
     "batch_history": reports.batch_history,
     "performance_series": reports.performance_series,

@@ -62,7 +62,11 @@ def payable_by_duration(batch: DataFrame, upload_cols: list[str], spec: ReportSp
         raise ValueError(
             f"{spec.name} needs at least {spec.duration_position + 1} upload columns "
             f"(duration is column {spec.duration_position + 1}); found {len(upload_cols)}")
-    duration = upload_cols[spec.duration_position]
+    return payable_by_seconds(batch, upload_cols[spec.duration_position], spec)
+
+
+def payable_by_seconds(batch: DataFrame, duration: str, spec: ReportSpec) -> DataFrame:
+    """The same for a duration column given by name."""
     limit = _number_label(spec.payable_threshold)
     seconds = to_number(duration)
     payable = seconds > F.lit(spec.payable_threshold)

@@ -48,6 +48,7 @@ KNOWN_SCHEMAS = {
                  "FromNumber string, ToNumber string, State string, Disposition string, "
                  "Tags string, Duration string, Agent string, PaidAmount string, "
                  "upload_file string, line_number bigint",
+    "raw_uploads": "file_path string, report_key string, file_name string, landed_at timestamp, content binary",
 }
 
 

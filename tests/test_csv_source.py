@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+import random
 import tempfile
 
 import pytest
@@ -62,3 +63,27 @@ def test_repeated_headers_are_renamed_and_mixed_headers_rejected(spark):
     write_files({"b.csv": [["1", "2"]]}, folder, header=["Notes", "y"])
     with pytest.raises(ValueError):
         scan_csv(spark, folder)
+
+
+def test_records_that_span_splits_are_read_once_and_whole(spark, tmp_path):
+    # Texts with quotes, commas and line breaks are made up for the test.
+    rng = random.Random(3)
+    want = {}
+    for name, ending in (("a", "\r\n"), ("b", "\n")):
+        rows = [["".join(rng.choices('xy z,"' + "\n" * rng.randrange(2), k=rng.randrange(12))), f"5{'' if k % 9 else chr(34)} pipe", str(k)]
+                for k in range(400)]
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            file.write(f"text,size,n{ending}")
+            for k, (text, size, n) in enumerate(rows):
+                quoted = '"' + text.replace('"', '""') + '"' if set(text) & set(',"\n') else text
+                file.write(f"{quoted},{size},{n}{ending}" + ending * (k % 50 == 0))
+        want[name] = [(text or None, size, n, k) for k, (text, size, n) in enumerate(rows, 2)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+    try:
+        rows = scan_csv(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name in want:
+        got = [(*tuple(r)[:3], r.line_number) for r in rows if r.upload_file.endswith(f"{name}.csv")]
+        assert sorted(got, key=lambda r: r[3]) == want[name]
