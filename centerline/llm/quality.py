@@ -39,8 +39,9 @@ FEATURES = {
 #: that one in ten million texts of a normal group exceeds. Half of such a group lies within MEDIAN. Groups have longer
 #: tails than normal ones; of the quantiles for 1e-3 to 1e-8, this one gave the fewest wrong verdicts on labelled texts.
 CUTOFF, MEDIAN = 40.9, 4.35
-#: Concentration steps; each lowers the covariance's determinant until it is at rest.
-STEPS = 6
+#: Concentration steps; each lowers the covariance's determinant until it is at rest. They run from the medians and
+#: from some random texts of each group; the start that ends at the smallest determinant counts.
+STEPS, RANDOM_STARTS = 5, 3
 #: Smaller groups have no reliable estimate of their own: the next wider one judges their texts.
 MIN_GROUP = 50
 _BINS_PER_DOUBLING = 8
@@ -87,26 +88,45 @@ def _estimate(bins: pd.DataFrame) -> pd.DataFrame:
     center = np.stack(near["sums"]).sum(axis=0) / count
     spread = np.stack(near["products"]).sum(axis=0).reshape(n, n) / count - np.outer(center, center)
     floor = np.array(list(FEATURES.values()))
+    # With the least deviations added, statistics that outliers move together don't make their volume vanish.
+    volume = np.linalg.slogdet(spread + np.diag(floor ** 2))[1]
     spread += np.diag(np.maximum(floor ** 2 - np.diag(spread), 0))
     middle = 2.0 ** (near["bin"].iloc[-1] / _BINS_PER_DOUBLING)
     grown = max(1.0, middle / MEDIAN) if bins["bin"].nunique() > 1 else 1.0
-    return pd.DataFrame({"group": [bins["group"].iloc[0]], "size": [int(total[-1])], "center": [center],
+    return pd.DataFrame({"group": [bins["group"].iloc[0]], "start": [bins["start"].iloc[0]],
+                         "volume": [volume], "size": [int(total[-1])], "center": [center],
                          "inverse": [np.linalg.pinv(spread).ravel()], "grown": [grown]})
 
 
+def _starts(texts: DataFrame) -> DataFrame:
+    """(group, start, center, inverse): the medians of each group and some of its texts, with the median deviations."""
+    n, floor = len(FEATURES), list(FEATURES.values())
+    middle = texts.groupBy("group").agg(
+        F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(n)]).alias("middle"),
+        F.array(*[F.min_by("x", F.xxhash64("x", F.lit(k))) for k in range(RANDOM_STARTS)]).alias("some"))
+    scale = texts.join(middle, "group").groupBy("group").agg(
+        F.first("middle").alias("middle"), F.first("some").alias("some"),
+        *[F.greatest(1.4826 * F.percentile_approx(F.abs(F.col("x")[i] - F.col("middle")[i]), 0.5, 1000), F.lit(floor[i]))
+          .alias(f"scale{i}") for i in range(n)])
+    inverse = F.array(*[1 / F.pow(f"scale{i}", F.lit(2)) if i == j else F.lit(0.0) for i in range(n) for j in range(n)])
+    return scale.select("group", inverse.alias("inverse"), F.posexplode(F.concat(F.array("middle"), "some")).alias("start", "center"))
+
+
 def outlier_estimates(texts: DataFrame) -> DataFrame:
     """(group, size, center, inverse, grown) for each group of ``texts`` (group, x)."""
     n = len(FEATURES)
-    schema = "group string, size bigint, center array<double>, inverse array<double>, grown double"
-    bins = texts.withColumn("bin", F.lit(0))
+    schema = ("group string, start int, volume double, size bigint, center array<double>, inverse array<double>, "
+              "grown double")
+    bin_of = F.floor(_BINS_PER_DOUBLING * F.log2(F.greatest(_distance(), F.lit(1e-3)))).cast("int")
+    estimates = stored(_starts(texts), "starts")
     for _ in range(STEPS + 1):
-        sums = bins.groupBy("group", "bin").agg(
+        bins = texts.join(estimates, "group").select("group", "start", "x", bin_of.alias("bin"))
+        sums = bins.groupBy("group", "start", "bin").agg(
             F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(n)]).alias("sums"),
             F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(n) for j in range(n)]).alias("products"))
-        estimates = stored(sums.groupBy("group").applyInPandas(_estimate, schema), "estimates")
-        bin_of = F.floor(_BINS_PER_DOUBLING * F.log2(F.greatest(_distance(), F.lit(1e-3)))).cast("int")
-        bins = texts.join(estimates, "group").select("group", "x", bin_of.alias("bin"))
-    return estimates
+        estimates = stored(sums.groupBy("group", "start").applyInPandas(_estimate, schema), "estimates")
+    best = F.min_by(F.struct("size", "center", "inverse", "grown"), F.struct("volume", "start")).alias("best")
+    return stored(estimates.groupBy("group").agg(best).select("group", "best.*"), "estimates")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

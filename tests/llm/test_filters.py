@@ -66,6 +66,14 @@ def test_far_outliers_go_and_the_ordinary_stay(spark):
     assert all(r.kept == (r.doc_id < 1000) for r in judged)
 
 
+def test_many_far_outliers_do_not_hide_each_other(spark):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, rng.randrange(30, 300)), "en", "s", 0, "", "") for i in range(300)]
+    junk = [(1000 + i, prose(rng, 100).replace(" ", "### "), "en", "s", 0, "", "") for i in range(200)]
+    judged = quality.judge_quality(documents(spark, rows + junk)).collect()
+    assert all(r.kept == (r.doc_id < 1000) for r in judged)
+
+
 def test_small_groups_are_judged_by_their_language_or_by_all_texts(spark):
     rng = random.Random(7)
     rows = [(i, prose(rng, rng.randrange(30, 300)), "en" if i % 10 else f"l{i}", f"s{i % 97}", 0, "", "") for i in range(300)]
