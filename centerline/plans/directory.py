@@ -89,3 +89,10 @@ def center_directory_update(spark: SparkSession, base_dir: str,
     result = apply_change_feed(profiles_clean(spark, base_dir), _changes(spark, base_dir))
     write_snapshot(Dir.conform_snapshot(result), table_dir)
     return read_snapshot(spark, table_dir)
+
+
+def center_directory_update_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which directory rows each change of the feed added, changed, replaced or removed."""
+    from centerline.operators.directory_feed import change_effects
+
+    return change_effects(profiles_clean(spark, base_dir), _changes(spark, base_dir))

@@ -27,6 +27,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from centerline.operators import delivery, extracts, quality, summary as summ
+from centerline.operators.lookup import profile_lookup
 from centerline.operators.payable import WRITTEN_HEADERS
 from centerline.operators.ordering import shuffle_width
 from centerline.plans.concurrency import run_concurrently
@@ -35,9 +36,10 @@ from centerline.plans.reports import DEFAULT_AS_OF, extract_rows, report_summary
 from centerline.session import new_run_dir
 from centerline.sources.group_files import Output, write_groups
 from centerline.sources.logs import typed_center_log
+from centerline.sources.profiles import clean_profiles
 from centerline.sources.tables import read_table
 from centerline.sources.uploads import rejected_uploads
-from centerline.spec import REPORT_KEYS
+from centerline.spec import REPORT_KEYS, report_spec
 
 @dataclass
 class RunOptions:
@@ -142,15 +144,17 @@ def _with_detail(bundle: DataFrame, files: DataFrame) -> DataFrame:
 
 def run_report(spark: SparkSession, base_dir: str, report_key: str,
                opts: RunOptions | None = None, run_dir: str | None = None,
-               raw: DataFrame | None = None) -> dict[str, DataFrame]:
+               raw: DataFrame | None = None, profiles: DataFrame | None = None) -> dict[str, DataFrame]:
     """Produce every output of one report run; returns the main tables.
 
     ``raw`` restricts the run to given batch rows (for example the rows of
     newly landed files); by default the run covers every accepted file.
+    ``profiles`` is a directory to use in place of the stored one.
     """
     opts = opts or RunOptions()
     run_dir = run_dir or new_run_dir(spark, f"{report_key}_report")
-    batch = materialize(build_batch(spark, base_dir, report_key, raw=raw),
+    lookup = None if profiles is None else profile_lookup(clean_profiles(profiles), report_spec(report_key).profile_column)
+    batch = materialize(build_batch(spark, base_dir, report_key, raw=raw, lookup=lookup),
                         os.path.join(run_dir, "batch"))
     spec = batch.spec
     files = read_table(spark, base_dir, "upload_files")

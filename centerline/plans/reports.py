@@ -7,14 +7,18 @@ the CGM report, test mode on with no test address, and an empty CC.
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from centerline.functions.text import clean_text
+from centerline.functions.messages import DEFAULT_HTML_TEMPLATE, DEFAULT_TEXT_TEMPLATE
 from centerline.operators import delivery, extracts, quality, summary as summ
 from centerline.operators.ordering import first_n, number_within_groups
-from centerline.operators.payable import AUDIT_REASON, DURATION_SECONDS, PAYABLE, WRITTEN_HEADERS
-from centerline.operators.roles import ROLES, header_roles
+from centerline.operators.payable import AUDIT_REASON, DURATION_SECONDS, PAYABLE, WRITTEN_HEADERS, payable_flag
+from centerline.operators.roles import ROLES, find_column, header_roles
 from centerline.plans.report_batch import ReportBatch, build_batch, lookup_for, scan_batch
+from centerline.session import new_run_dir
 from centerline.sources.logs import typed_center_log
 from centerline.sources.tables import read_table
 from centerline.sources.uploads import upload_columns
@@ -180,6 +184,17 @@ def batch_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def leads_sold_twice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People whom several centers supplied as payable leads, over all three reports."""
+    payable = []
+    for key in REPORT_KEYS:
+        b = build_batch(spark, base_dir, key)
+        phone = find_column(b.upload_cols, ("FromNumber",) if b.spec.upload_kind == "csv" else ("Phone",))
+        payable.append(b.enriched.where(payable_flag(b.payable_column) == "Y").select(
+            F.col(phone).alias("Phone"), "FinalCenterName", F.col(b.roles["amount"]).alias("PaidAmount")))
+    return quality.sold_twice(reduce(DataFrame.unionByName, payable))
+
+
 def missing_email_centers(spark: SparkSession, base_dir: str, report_key: str = "cgm",
                           cc: str = "") -> DataFrame:
     """Centers of a run that cannot receive their report."""
@@ -227,10 +242,15 @@ def delivery_queue(spark: SparkSession, base_dir: str, report_key: str = "cgm",
 
 
 def outbox_messages(spark: SparkSession, base_dir: str, report_key: str = "cgm",
-                    test_mode: bool = True, test_email: str = "", cc: str = "") -> DataFrame:
-    """One prepared message per center, or the reason it is skipped."""
+                    test_mode: bool = True, test_email: str = "", cc: str = "",
+                    text_template: str = DEFAULT_TEXT_TEMPLATE, html_template: str = DEFAULT_HTML_TEMPLATE,
+                    run_dir: str | None = None) -> DataFrame:
+    """One prepared message per center, or the reason it is skipped, written as a table for whoever sends them."""
     manifest = delivery_manifest(spark, base_dir, report_key, cc)
-    return delivery.outbox(manifest, report_spec(report_key).name, test_mode, test_email)
+    path = os.path.join(run_dir or new_run_dir(spark, f"{report_key}_outbox"), "outbox")
+    delivery.outbox(manifest, report_spec(report_key).name, test_mode, test_email, text_template,
+                    html_template).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def center_dispositions(spark: SparkSession, base_dir: str, report_key: str = "cgm") -> DataFrame:

@@ -117,4 +117,6 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None)
                 paths.append(done)
     if not paths:
         return spark.createDataFrame([], schema) if schema else None
-    return spark.read.option("basePath", root).parquet(*paths).drop("attempt")
+    # Named in the schema, ids keep their text: Spark would read 007 from a folder name as the number 7.
+    known = spark.read.parquet(paths[0]).schema.add("batch_id", "string").add("attempt", "string")
+    return spark.read.schema(known).option("basePath", root).parquet(*paths).drop("attempt")
