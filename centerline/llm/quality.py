@@ -101,9 +101,9 @@ def _estimate(bins: pd.DataFrame) -> pd.DataFrame:
 def _starts(texts: DataFrame) -> DataFrame:
     """(group, start, center, inverse): the medians of each group and some of its texts, with the median deviations."""
     n, floor = len(FEATURES), list(FEATURES.values())
-    middle = texts.groupBy("group").agg(
+    middle = stored(texts.groupBy("group").agg(
         F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(n)]).alias("middle"),
-        F.array(*[F.min_by("x", F.xxhash64("x", F.lit(k))) for k in range(RANDOM_STARTS)]).alias("some"))
+        F.array(*[F.min_by("x", F.xxhash64("x", F.lit(k))) for k in range(RANDOM_STARTS)]).alias("some")), "middles")
     scale = texts.join(middle, "group").groupBy("group").agg(
         F.first("middle").alias("middle"), F.first("some").alias("some"),
         *[F.greatest(1.4826 * F.percentile_approx(F.abs(F.col("x")[i] - F.col("middle")[i]), 0.5, 1000), F.lit(floor[i]))
