@@ -1,13 +1,18 @@
 """A reporting day, message outbox, batch ids and sales to several centers."""
 
 import os
+import shutil
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from centerline.operators.quality import sold_twice
 from centerline.plans import reports
 from centerline.plans.cycle import reporting_cycle
 from centerline.plans.dashboard import dashboard_kpis
+from centerline.plans.ingest import incremental_report_ingest
 from centerline.sources.sinks import append_once, read_batches
 from tests.conftest import data_dir
 
@@ -48,3 +53,32 @@ def test_people_sold_by_several_centers(spark):
             ("5550100003", "Sun", "1"), ("5550100003", "", "1"), ("1555010000", "sun", None), ("1555010000", "Sun", None)]
     got = sold_twice(spark.createDataFrame(rows, "Phone string, FinalCenterName string, PaidAmount string"))
     assert sorted(map(tuple, got.collect())) == [("1555010000", ["Sun", "sun"], 2, 0.0), ("5550100001", ["Moon", "Sun"], 3, 12.5)]
+
+
+def test_files_that_land_between_stop_and_restart_are_handled_once(spark, tmp_path, monkeypatch):
+    base, ledger = tmp_path / "tables", str(tmp_path / "ledger")
+    shutil.copytree(data_dir("sf0.001"), base)
+    files = pq.read_table(base / "upload_files.parquet")
+    names = set(incremental_report_ingest(spark, str(base), ledger_dir=str(tmp_path / "other")).toPandas()["file_path"])
+    late = sorted(names)[0]
+    pq.write_table(files.filter(pc.field("file_path") != late), base / "landing.parquet")
+    os.replace(base / "landing.parquet", base / "upload_files.parquet")
+
+    ran = []
+
+    def run_until_stopped(spark, base_dir, key, *args, **options):
+        if len(ran) == 1:
+            ran.append("stop")
+            raise KeyboardInterrupt
+        ran.append((key, {r.upload_file for r in options["raw"].select("upload_file").distinct().collect()}))
+
+    monkeypatch.setattr("centerline.plans.ingest.run_report", run_until_stopped)
+    with pytest.raises(KeyboardInterrupt):
+        incremental_report_ingest(spark, str(base), ledger_dir=ledger)
+    pq.write_table(files, base / "landing.parquet")
+    os.replace(base / "landing.parquet", base / "upload_files.parquet")
+    handled = [r.file_path for r in incremental_report_ingest(spark, str(base), ledger_dir=ledger).collect()]
+    assert sorted(handled) == sorted(names)
+    reported = [file for run in ran if run != "stop" for file in run[1]]
+    assert late in names and len(reported) == len(set(reported)) > 3
+    assert incremental_report_ingest(spark, str(base), ledger_dir=ledger).count() == 0
