@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import regex
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 WORD_END = "</w>"
 #: Longer pieces are merged one by one with a heap instead of in a matrix.
@@ -54,6 +55,8 @@ class WordBpe:
             "(" + "|".join(regex.escape(t) for t in sorted(self.added, key=len, reverse=True)) + ")")
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        self._library_normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self._library_split = pre_tokenizers.Split(Regex(split["pattern"]["Regex"]), "removed", invert=True)
 
         self.tokens = [""] * (max([*vocab.values(), *self.added.values()]) + 1)
         for token, i in [*vocab.items(), *self.added.items()]:
@@ -80,9 +83,11 @@ class WordBpe:
         if self._added_split.search(word):
             return [x for k, part in enumerate(self._added_split.split(word))
                     for x in ([self.added[part]] if k % 2 else self.pieces(part))]
-        if not word.isascii():
-            word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
-        word = word.lower()
+        if not word.isprintable() or not unicodedata.is_normalized("NFC", word):
+            # Here Unicode versions differ, in new characters and marks, so the library's own tables decide.
+            word = self._library_normalizer.normalize_str(word)
+            return [piece for piece, _ in self._library_split.pre_tokenize_str(word)]
+        word = word.replace("Σ", "σ").lower()
         return [word] if word.isalpha() else self._pieces.findall(word)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:

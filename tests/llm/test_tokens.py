@@ -28,6 +28,17 @@ def test_hard_texts_encode_as_in_the_library():
         assert encoder.decode(ids) == LIBRARY.decode(expected(text), skip_special_tokens=False)
 
 
+def test_every_code_point_encodes_as_in_the_library():
+    every = [chr(c) for c in [*range(0xD800), *range(0xE000, 0x110000)]]
+    encoder = WordBpe(encoding.tokenizer_text(FILE))
+    for around in ("a{}b", "-{}-", "e{0}\u0301{0}Z"):  # among letters, among symbols, with a mark to combine
+        texts = [around.format(c) for c in every if c not in "{}"]
+        library = LIBRARY.encode_batch(texts, add_special_tokens=False)
+        wrong = [ascii(t) for t, own, e in zip(texts, encoder.encode(texts), library)
+                 if own != np.array(e.ids, "<u4").tobytes()]
+        assert not wrong
+
+
 @both
 def test_documents_encode_and_decode_as_in_the_library(spark, rows):
     got = as_rows(encoding.encode_documents(documents(spark, rows), FILE))
