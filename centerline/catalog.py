@@ -8,7 +8,7 @@ landing folder itself.
 
 from __future__ import annotations
 
-from centerline.plans import (centers, cycle, dashboard, directory, ingest, insights, landing, logging_jobs,
+from centerline.plans import (backfill, centers, cycle, dashboard, directory, ingest, insights, landing, logging_jobs,
                               report_run, reports, uploads)
 from centerline.sources.csv_files import scan_csv
 from centerline.sources.workbooks import decode_workbooks, workbook_rows
@@ -44,6 +44,7 @@ JOBS = {
     "center_directory_update_history": directory.center_directory_update_history,
     "leads_sold_twice": reports.leads_sold_twice,
     "reporting_cycle": cycle.reporting_cycle,
+    "run_history_backfill": backfill.run_history_backfill,
     "landing_folder_reports": landing.landing_folder_reports,
     "center_dispositions": reports.center_dispositions,
     "batch_history": reports.batch_history,
