@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from centerline.functions.numbers import percent_label
 from centerline.functions.text import clean_text
 from centerline.functions.times import minute_label, whole_days_between
-from centerline.operators.ordering import top_per_group
+from centerline.operators.lookup import size_checked_broadcast
+from centerline.operators.ordering import stored, top_per_group
 
 HISTORY_COLUMNS = ("Timestamp", "ReportType", "Identifier", "TotalRows", "PayableLeads", "Mode",
                    "MissingEmail")
+#: Characters by which names are looked up in texts; shorter names are looked up whole.
+GROUP_CHARS = 5
 ERROR_COLUMNS = ("Timestamp", "ReportType", "ErrorType", "Details", "Count", "Mode")
 
 
@@ -33,28 +38,51 @@ def center_history(names: DataFrame, center_log: DataFrame) -> DataFrame:
     return joined.drop("CenterName").withColumnRenamed("_name", "CenterName")
 
 
-def center_errors(names: DataFrame, error_log: DataFrame) -> DataFrame:
-    """Pairs of a center and an error whose details contain its name, ignoring case.
+def _letter_groups(text: Column, sizes: list[int]) -> Column:
+    """The distinct runs of ``sizes`` characters in a text."""
+    def runs(letters, size):
+        last = F.size(letters) - size + 1
+        starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.array_join(F.slice(letters, at, size), ""))
+
+    # The outer array makes the letters a variable; else the text would be split again at every position.
+    return F.array_distinct(F.flatten(F.flatten(F.transform(
+        F.array(F.split(text, "")), lambda letters: F.array(*[runs(letters, size) for size in sizes])))))
+
 
-    Names are matched literally. Instead of testing every error against
-    every name, each distinct details text is cut into its substrings of the
-    lengths that names actually have, and those are equi-joined to the
-    names; only true matches are produced.
+def names_in_texts(names: DataFrame, texts: DataFrame) -> DataFrame:
+    """(text_id, name) for every ``name`` that a ``text`` contains literally.
+
+    Each name is looked for only where its rarest group of characters stands,
+    and compared in full there. So the rows that move between tasks grow with
+    the matches, not with the lengths of texts and names.
     """
-    keyed = names.select("CenterName", F.lower("CenterName").alias("_needle")) \
-                 .withColumn("_len", F.char_length("_needle"))
-    lengths = keyed.agg(F.collect_set("_len")).scalar()
-    texts = error_log.select(F.lower("Details").alias("_text")).where(
-        F.col("_text").isNotNull()).distinct()
-    cuts = (texts.select("_text", F.explode(lengths).alias("_len"))
-                 .where(F.col("_len") <= F.char_length("_text")))
-    cuts = cuts.select("_text", "_len", F.explode(
-        F.sequence(F.lit(1), F.char_length("_text") - F.col("_len") + 1)).alias("_pos"))
-    pieces = cuts.select("_text", "_len", F.expr("substring(_text, _pos, _len)").alias("_needle"))
-    hits = (pieces.join(keyed, ["_needle", "_len"], "inner")
-                  .select("_text", "CenterName").distinct())
-    logged = error_log.withColumn("_text", F.lower("Details"))
-    return logged.join(hits, "_text", "inner").drop("_text")
+    size = F.least(F.char_length("name"), F.lit(GROUP_CHARS))
+    sizes = sorted(names.agg(F.collect_set(size)).first()[0])
+    if not sizes:
+        return texts.join(names, F.lit(False)).select("text_id", "name")
+    in_names = stored(reduce(DataFrame.unionByName, [
+        names.where(size == n).select("name", F.explode(_letter_groups(F.col("name"), [n])).alias("group"))
+        for n in sizes]), "name-groups")
+    in_texts = texts.select("text_id", F.explode(_letter_groups(F.col("text"), sizes)).alias("group"))
+    frequency = (in_texts.join(size_checked_broadcast(in_names.select("group").distinct()), "group", "left_semi")
+                 .groupBy("group").agg(F.count(F.lit(1)).alias("texts")))
+    # A name with a group that no text has is in no text.
+    rarest = (in_names.join(frequency, "group", "left").groupBy("name")
+              .agg(F.min(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "group")).alias("rarest"))
+              .where("rarest.texts > 0").select("name", "rarest.group"))
+    found = in_texts.join(size_checked_broadcast(stored(rarest, "rarest-groups")), "group").select("text_id", "name")
+    return found.join(texts, "text_id").where(F.contains("text", "name")).select("text_id", "name")
+
+
+def center_errors(names: DataFrame, error_log: DataFrame) -> DataFrame:
+    """Pairs of a center and an error whose details contain its name, ignoring case."""
+    lowered = names.select("CenterName", F.lower("CenterName").alias("name"))
+    texts = stored(error_log.select(F.lower("Details").alias("text")).where("text is not null").distinct()
+                   .withColumn("text_id", F.monotonically_increasing_id()), "error-texts")
+    hits = (names_in_texts(lowered.select("name").distinct(), texts).join(lowered, "name")
+            .join(texts, "text_id").select(F.col("text").alias("_text"), "CenterName"))
+    return error_log.withColumn("_text", F.lower("Details")).join(hits, "_text").drop("_text")
 
 
 def history_totals(history: DataFrame) -> DataFrame:
