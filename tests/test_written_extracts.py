@@ -12,7 +12,7 @@ from centerline.operators import extracts
 from centerline.plans import report_run
 from centerline.plans.report_batch import build_batch
 from centerline.plans.reports import extract_rows, report_run_summary
-from centerline.sources.group_files import Output, write_groups
+from centerline.sources.group_files import Output, spread, write_groups
 from tests.conftest import data_dir
 
 
@@ -58,6 +58,19 @@ def test_large_extracts_stay_in_order_over_several_files(spark, tmp_path):
         f: os.path.getsize(f) for f in glob.glob(str(tmp_path / "out" / "*" / "*"))}
 
 
+def test_many_small_centers_beside_a_large_one_are_dealt_evenly(spark, tmp_path):
+    rows = spark.range(250_800).select(F.when(F.col("id") < 250_000, "hot").otherwise(F.col("id").cast("string")).alias("export"),
+                                       F.when(F.col("id") < 250_000, F.col("id") + 1).otherwise(1).alias("position"),
+                                       F.lit("x").alias("Identifier")).repartitionByRange(8, "export", "position")
+    dealt = spread(rows)
+    groups = [r.n for r in dealt.groupBy(F.spark_partition_id()).agg(F.count_distinct("export").alias("n")).collect()]
+    assert len(groups) == 8 and max(groups) < 200
+    write_groups(dealt, {"all": Output(str(tmp_path / "out"), {"position": "position"})})
+    assert len(glob.glob(str(tmp_path / "out" / "export=hot" / "part-*"))) == 3
+    _, hot = read_files(str(tmp_path / "out" / "export=hot"))
+    assert [int(r[0]) for r in hot] == list(range(1, 250_001))
+
+
 def test_sizes_are_those_of_all_files_written_for_a_center(spark, tmp_path):
     base = data_dir("sf0.001")
     sizes = report_run.extract_sizes(spark, base, run_dir=str(tmp_path)).collect()
