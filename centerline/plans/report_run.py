@@ -222,9 +222,10 @@ def write_extracts(spark: SparkSession, base_dir: str, report_key: str, opts: Ru
     history = extracts.batch_history(typed_center_log(read_table(spark, base_dir, "center_logs")), summary,
                                      batch.spec.name)
     numbered = extract_rows(batch)
-    files = write_center_rows(batch, numbered, run_dir, (LEADS,)).unionByName(
-        write_extract_sections(batch, summary, history, dispositions, run_dir, opts))
-    return batch, numbered, files
+    files = run_concurrently({
+        "rows": lambda: write_center_rows(batch, numbered, run_dir, (LEADS,)),
+        "sections": lambda: write_extract_sections(batch, summary, history, dispositions, run_dir, opts)})
+    return batch, numbered, files["rows"].unionByName(files["sections"])
 
 
 def center_exports(spark: SparkSession, base_dir: str, report_key: str = "cgm",
@@ -244,9 +245,10 @@ def extract_sizes(spark: SparkSession, base_dir: str, opts: RunOptions | None =
     its sections included.
     """
     run_dir = run_dir or new_run_dir(spark, "extract_sizes")
+    written = run_concurrently({key: lambda k=key: write_extracts(spark, base_dir, k, opts or RunOptions(), os.path.join(run_dir, k))
+                                for key in REPORT_KEYS})
     sizes = []
-    for key in REPORT_KEYS:
-        _, _, files = write_extracts(spark, base_dir, key, opts or RunOptions(), os.path.join(run_dir, key))
+    for key, (_, _, files) in written.items():
         sizes.append(files.groupBy(F.lit(key).alias("report_key"), "Identifier").agg(
             F.sum(F.when(F.col("output") == LEADS, F.col("rows")).otherwise(0)).alias("rows"), F.sum("bytes").alias("bytes")))
     return reduce(DataFrame.unionByName, sizes)
@@ -260,5 +262,7 @@ def admin_review_bundle(spark: SparkSession, base_dir: str, report_key: str = "c
     batch = materialize(build_batch(spark, base_dir, report_key), os.path.join(run_dir, "batch"))
     summary = _parquet(report_summary(batch, opts.cc), os.path.join(run_dir, "summary"))
     dispositions = summ.disposition_summary(batch.enriched, batch.roles.get("disposition"))
-    bundle = write_review_bundle(batch, summary, dispositions, run_dir, opts)
-    return _with_detail(bundle, write_center_rows(batch, extract_rows(batch), run_dir, (DETAIL,)))
+    made = run_concurrently({
+        "bundle": lambda: write_review_bundle(batch, summary, dispositions, run_dir, opts),
+        "detail": lambda: write_center_rows(batch, extract_rows(batch), run_dir, (DETAIL,))})
+    return _with_detail(made["bundle"], made["detail"])
