@@ -44,6 +44,24 @@ def test_written_extracts_hold_kept_columns_in_order_as_read(spark, tmp_path, re
         assert len(header) == len(kept) and not {"Identifier", "position"} & set(header)
 
 
+def test_a_center_gets_all_its_sections_in_one_folder(spark, tmp_path):
+    base = data_dir("sf0.001")
+    report_run.center_exports(spark, base, "cgm", run_dir=str(tmp_path))
+    summary = {hashlib.sha256(r.Identifier.encode()).hexdigest(): r for r in report_run_summary(spark, base, "cgm").collect()}
+    folders = {f.rsplit("-", 1)[1]: f for f in glob.glob(str(tmp_path / "extracts" / "*" / "*"))}
+    assert folders.keys() == summary.keys() and len(glob.glob(str(tmp_path / "extracts" / "*" / "*"))) == len(summary)
+    for key, folder in folders.items():
+        sections = {}
+        for path in glob.glob(os.path.join(folder, "*.csv")):
+            with open(path, newline="", encoding="utf-8") as file:
+                sections[os.path.basename(path).split("-")[0]] = list(csv.reader(file))
+        assert {"part", "scorecard", "performance"} <= sections.keys() <= {"part", "scorecard", "performance", "dispositions"}
+        assert [r[0] for r in sections["scorecard"]] == ["Metric", "Report", "Center", "Identifier", "Total Leads",
+                                                         "Payable Leads", "Not Payable", "Payable %"]
+        assert sections["scorecard"][4][1] == str(summary[key].TotalRows)
+        assert sections["performance"][0] == ["RunDate", "ReportType", "TotalRows", "PayableLeads", "PayableRate"]
+
+
 def test_large_extracts_stay_in_order_over_several_files(spark, tmp_path):
     rows = spark.range(5000).select(F.when(F.col("id") % 10 < 8, "hot").otherwise("cold").alias("export"),
                                     F.col("id").alias("position"), F.lit(" padded ").alias("text"), F.lit("x").alias("Identifier"))
