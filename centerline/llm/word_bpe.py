@@ -4,9 +4,10 @@ The tokenizer file (``tokenizers`` JSON format) gives the vocabulary, the
 ranked merges and the added tokens. Words are cut out at white space and at
 added tokens, normalized (NFC, lower case) and cut into pieces by the split
 pattern; each piece is merged on its own, so a word always has the same ids.
-Encoding is therefore a lookup of words: frequent ones in a lexicon automaton
+Encoding with a lexicon is a lookup of words: frequent ones in its automaton
 (``lexicon.py``), the rest by exact merging here, for all unseen words of a
-block of texts at once.
+block of texts at once. Without one, ordinary texts are cut into pieces whole,
+as far fewer pieces than words differ.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 WORD_END = "</w>"
 #: Longer pieces are merged one by one with a heap instead of in a matrix.
 MATRIX_LIMIT = 48
-#: Words remembered between blocks; the memo starts afresh beyond this size.
+#: Words, and pieces, remembered between blocks; each memo starts afresh beyond this size.
 MEMO_WORDS = 600_000
 #: Characters of text encoded at a time.
 BLOCK_CHARS = 2_000_000
@@ -71,6 +72,7 @@ class WordBpe:
         self._merge_keys, self._merge_ranks = keys[order], order.astype(np.int32)
         self._merged = np.array([vocab[a + b] for a, b in merges], np.int32)
         self._memo: dict[str, bytes] = {}
+        self._merged_pieces: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
         """The text cut at white space, which no piece and no merge ever crosses."""
@@ -90,6 +92,14 @@ class WordBpe:
         word = word.replace("Σ", "σ").lower()
         return [word] if word.isalpha() else self._pieces.findall(word)
 
+    def text_pieces(self, text: str) -> list[str] | None:
+        """The pieces of a whole text; None if it has added tokens or characters that need a look at single words."""
+        line = " ".join(text.split())
+        if (any(c in text for c in _SEPARATORS) or any(token in line for token in self.added)
+                or not line.isprintable() or not unicodedata.is_normalized("NFC", line)):
+            return None
+        return self._pieces.findall(line.replace("Σ", "σ").lower())
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is empty."""
         block, chars = [], 0
@@ -102,6 +112,18 @@ class WordBpe:
         yield from self._encode_block(block)
 
     def _encode_block(self, texts: list[str]) -> list[bytes]:
+        if self.lexicon:
+            return self._encode_by_words(texts)
+        cut = [self.text_pieces(t) for t in texts]
+        if len(self._merged_pieces) > MEMO_WORDS:
+            self._merged_pieces = {}
+        unseen = set().union(*filter(None, cut)).difference(self._merged_pieces)
+        self._merged_pieces.update(self.merge(list(unseen)))
+        ids = self._merged_pieces.__getitem__
+        others = iter(self._encode_by_words([t for t, pieces in zip(texts, cut) if pieces is None]))
+        return [next(others) if pieces is None else b"".join(map(ids, pieces)) for pieces in cut]
+
+    def _encode_by_words(self, texts: list[str]) -> list[bytes]:
         split = [self.words(t) for t in texts]
         if len(self._memo) > MEMO_WORDS:
             self._memo = {}

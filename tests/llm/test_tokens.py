@@ -28,6 +28,15 @@ def test_hard_texts_encode_as_in_the_library():
         assert encoder.decode(ids) == LIBRARY.decode(expected(text), skip_special_tokens=False)
 
 
+def test_a_word_is_merged_once_whatever_stands_beside_it(monkeypatch):
+    encoder = WordBpe(encoding.tokenizer_text(FILE))
+    merge, merged = encoder.merge, []
+    monkeypatch.setattr(encoder, "merge", lambda pieces: merged.extend(pieces) or merge(pieces))
+    for text in ("Harbour, light", "(harbour) LIGHT.", "light; harbour!"):
+        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == expected(text)
+    assert merged.count("harbour") == merged.count("light") == 1
+
+
 def test_every_code_point_encodes_as_in_the_library():
     every = [chr(c) for c in [*range(0xD800), *range(0xE000, 0x110000)]]
     encoder = WordBpe(encoding.tokenizer_text(FILE))
