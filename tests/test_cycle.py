@@ -58,6 +58,7 @@ def test_people_sold_by_several_centers(spark):
 def test_files_that_land_between_stop_and_restart_are_handled_once(spark, tmp_path, monkeypatch):
     base, ledger = tmp_path / "tables", str(tmp_path / "ledger")
     shutil.copytree(data_dir("sf0.001"), base)
+    base.chmod(0o755)  # the copy of a read-only folder is read-only too
     files = pq.read_table(base / "upload_files.parquet")
     names = set(incremental_report_ingest(spark, str(base), ledger_dir=str(tmp_path / "other")).toPandas()["file_path"])
     late = sorted(names)[0]
