@@ -8,10 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from centerline.operators import extracts
+from centerline.operators import extracts, ordering
 from centerline.plans import report_run
 from centerline.plans.report_batch import build_batch
 from centerline.plans.reports import extract_rows, report_run_summary
+from centerline.sources import group_files
 from centerline.sources.group_files import Output, spread, write_groups
 from tests.conftest import data_dir
 
@@ -76,6 +77,29 @@ def test_large_extracts_stay_in_order_over_several_files(spark, tmp_path):
         f: os.path.getsize(f) for f in glob.glob(str(tmp_path / "out" / "*" / "*"))}
 
 
+def test_extracts_of_several_blocks_are_whole_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(group_files, "BLOCK_ROWS", 10)
+    test_written_extracts_hold_kept_columns_in_order_as_read(spark, tmp_path, "ecp")
+    assert glob.glob(str(tmp_path / "extracts" / "leads" / "export=*" / "part-000000000010.csv"))
+
+
+def test_rows_in_order_need_their_folder_name_only_once(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 1).select(
+        F.when(F.col("id") % 30 == 0, F.concat(F.lit("g"), (F.col("id") / 30).cast("int"))).alias("export"),
+        (F.col("id") % 30 + 1).alias("position"), F.col("id").alias("value"), F.lit("x").alias("Identifier"))
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        files = write_groups(rows, {"all": Output(str(tmp_path / "out"), {"value": "value"})}, in_order=True)
+        assert files.count() == 100
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+    for group in range(100):
+        _, written = read_files(str(tmp_path / "out" / f"export=g{group}"))
+        assert [int(r[0]) for r in written] == list(range(group * 30, group * 30 + 30))
+
+
 def test_many_small_centers_beside_a_large_one_are_dealt_evenly(spark, tmp_path):
     rows = spark.range(250_800).select(F.when(F.col("id") < 250_000, "hot").otherwise(F.col("id").cast("string")).alias("export"),
                                        F.when(F.col("id") < 250_000, F.col("id") + 1).otherwise(1).alias("position"),
