@@ -38,6 +38,7 @@ def test_to_count_truncates(spark, raw, expected):
 @pytest.mark.parametrize("value,expected", [
     (700.0, "700"), (630.5, "630.5"), (1000.0, "1000"), (0.0, "0"), (-5.0, "-5"),
     (1234567.0, "1.23457e+06"), (0.0001, "0.0001"), (123456.0, "123456"),
+    (1.0, "1"), (999999.0, "999999"), (1000000.0, "1e+06"), (-0.0, "-0"),
 ])
 def test_compact_number_matches_general_format(spark, value, expected):
     assert one(spark, compact_number, value, "v double") == expected
